@@ -47,12 +47,13 @@ def target_table(edges: DataFrame) -> DataFrame:
 def build_link_graph(pages: DataFrame) -> DataFrame:
     """One row per distinct title: title, links (all its lines' links), n_lines.
 
-    The output is an adjacency array per title, so a title's row holds all of
+    Links are sorted by code point, which makes the result deterministic (the
+    order in which lines arrive is not). The output is an adjacency array per title, so a title's row holds all of
     its links; `collect_list` is combined partially on the map side before the
     shuffle. Ranking itself never needs these arrays (it uses the edge table).
     """
     return pages.groupBy("title").agg(
-        F.flatten(F.collect_list("links")).alias("links"),
+        F.array_sort(F.flatten(F.collect_list("links"))).alias("links"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
     )
 
@@ -65,7 +66,9 @@ def out_degrees(pages: DataFrame) -> DataFrame:
 def drop_dangling(pages: DataFrame) -> DataFrame:
     """title, links for the titles that have links (the pages that are ranked)."""
     linked = pages.where(F.size("links") > 0)
-    return linked.groupBy("title").agg(F.flatten(F.collect_list("links")).alias("links"))
+    return linked.groupBy("title").agg(
+        F.array_sort(F.flatten(F.collect_list("links"))).alias("links")
+    )
 
 
 def in_degrees(pages: DataFrame) -> DataFrame:

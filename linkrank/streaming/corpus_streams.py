@@ -164,7 +164,8 @@ def stream_in_degrees(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def _landed_lines(spark: SparkSession, corpus_table: str, upto: int) -> DataFrame:
     """All lines stored by batches up to `upto`."""
-    landed = spark.read.schema(CORPUS_SCHEMA.add("v", T.LongType())).parquet(corpus_table)
+    stored = T.StructType(CORPUS_SCHEMA.fields + [T.StructField("v", T.LongType())])
+    landed = spark.read.schema(stored).parquet(corpus_table)
     return landed.where(F.col("v") <= upto).select("source_file", "line_no", "line")
 
 
@@ -200,7 +201,7 @@ def incremental_rerank(lines: DataFrame, out_dir: str, updates: int = UPDATES) -
     spark = lines.sparkSession
     corpus_table = f"{out_dir}/corpus"
     ranking_table = f"{out_dir}/ranking"
-    schema = RANKING_SCHEMA.add("updates", T.IntegerType())
+    schema = T.StructType(RANKING_SCHEMA.fields + [T.StructField("updates", T.IntegerType())])
 
     def continue_ranking(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.select("source_file", "line_no", "line"), corpus_table, batch_id)

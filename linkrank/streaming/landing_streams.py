@@ -69,8 +69,10 @@ def stream_landings_watermarked(listings: DataFrame, out_dir: str,
     """Hourly landing counts, each hour emitted once when final.
 
     An hour is final once the stream has seen a listing `lateness` past its
-    end; listings that arrive later than that are dropped. Only final hours
-    are stored, appended one version per batch.
+    end; listings that arrive later than that are dropped. As everywhere in
+    Spark, a micro-batch drops rows behind the watermark of the batch before
+    it, so a listing counts if it was in time when its batch began. Only
+    final hours are stored, appended one version per batch.
     """
     spark = listings.sparkSession
     table = f"{out_dir}/hours"

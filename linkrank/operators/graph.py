@@ -7,10 +7,13 @@ They all start from page lines (title, links per titled line; see
   out-degree, and
 * the edge table: one row per distinct (src, dst) with its multiplicity.
 
-Both come from aggregations that combine on the map side, so a title that
-holds a large share of all lines, or a hub that receives a large share of all
-links, is pre-aggregated in every task before anything is shuffled. Nothing
-builds per-page arrays except the operators whose output is such an array.
+Both come from one aggregation, the link profile, which combines on the map
+side, so a title that holds a large share of all lines, or a hub that
+receives a large share of all links, is pre-aggregated in every task before
+anything is shuffled. An operator that needs both tables takes them from the
+same profile, so Spark parses the dump and shuffles the profile once and
+reuses that exchange for both. Nothing builds per-page arrays except the
+operators whose output is such an array.
 """
 
 from __future__ import annotations
@@ -23,6 +26,48 @@ from linkrank.functions.text import title_key
 from linkrank.operators.rank import link_edges
 
 
+def link_profile(pages: DataFrame) -> DataFrame:
+    """Titles and edges of page lines in one aggregation: title, dst, n_lines, links.
+
+    Every titled line gives one row without a target, which counts the line
+    and its link occurrences, and one row per link occurrence. Summed per
+    (title, dst), the rows without a target are the titles (n_lines >= 1,
+    links = out-degree) and the others the edges (n_lines = 0, links =
+    multiplicity). `profile_titles` and `profile_edges` split it by an
+    aggregated column, which Spark cannot push below the aggregation, so
+    both halves share one exchange.
+    """
+    own = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("dst"),
+            F.lit(1).alias("line"),
+            F.size("links").alias("links"),
+        )
+    )
+    each = F.transform(
+        "links", lambda t: F.struct(t.alias("dst"), F.lit(0).alias("line"), F.lit(1).alias("links"))
+    )
+    rows = pages.select("title", F.inline(F.concat(own, each)))
+    return rows.groupBy("title", "dst").agg(
+        F.sum("line").cast("bigint").alias("n_lines"),
+        F.sum("links").cast("bigint").alias("links"),
+    )
+
+
+def profile_titles(profile: DataFrame) -> DataFrame:
+    """The title table of a link profile: title, n_lines, out_degree."""
+    return profile.where(F.col("n_lines") > 0).select(
+        "title", "n_lines", F.col("links").alias("out_degree")
+    )
+
+
+def profile_edges(profile: DataFrame) -> DataFrame:
+    """The edge table of a link profile: src, dst, multiplicity."""
+    return profile.where(F.col("n_lines") == 0).select(
+        F.col("title").alias("src"), "dst", F.col("links").alias("multiplicity")
+    )
+
+
 def title_table(pages: DataFrame) -> DataFrame:
     """One row per distinct title: title, n_lines, out_degree (0 without links)."""
     return pages.groupBy("title").agg(
@@ -36,6 +81,12 @@ def edge_table(pages: DataFrame) -> DataFrame:
     return link_edges(pages)
 
 
+def graph_tables(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(title table, edge table) of page lines from one shared link profile."""
+    profile = link_profile(pages)
+    return profile_titles(profile), profile_edges(profile)
+
+
 def target_table(edges: DataFrame) -> DataFrame:
     """One row per distinct link target: target, in_links, linking_pages."""
     return edges.groupBy(F.col("dst").alias("target")).agg(
@@ -73,12 +124,13 @@ def drop_dangling(pages: DataFrame) -> DataFrame:
 
 def in_degrees(pages: DataFrame) -> DataFrame:
     """Every link target: target, in_links, linking_pages, is_page, is_active."""
-    titles = title_table(pages).select(
+    title_rows, edges = graph_tables(pages)
+    titles = title_rows.select(
         F.col("title").alias("target"),
         F.lit(True).alias("is_page"),
         (F.col("out_degree") > 0).alias("is_active"),
     )
-    targets = target_table(edge_table(pages))
+    targets = target_table(edges)
     joined = targets.join(titles, "target", "left")
     return joined.select(
         "target",
@@ -91,8 +143,9 @@ def in_degrees(pages: DataFrame) -> DataFrame:
 
 def missing_targets(pages: DataFrame) -> DataFrame:
     """Red links: targets that match no title exactly, with use counts."""
-    titles = pages.select(F.col("title").alias("target")).distinct()
-    targets = target_table(edge_table(pages))
+    title_rows, edges = graph_tables(pages)
+    titles = title_rows.select(F.col("title").alias("target"))
+    targets = target_table(edges)
     missing = targets.join(titles, "target", "left_anti")
     return missing.select(
         "target", F.col("in_links").alias("occurrences"), "linking_pages"
@@ -101,8 +154,9 @@ def missing_targets(pages: DataFrame) -> DataFrame:
 
 def dangling_pages(pages: DataFrame) -> DataFrame:
     """Titles without links: title, n_lines, in_links (occurrences over all pages)."""
-    dangling = title_table(pages).where(F.col("out_degree") == 0)
-    arriving = target_table(edge_table(pages)).select(F.col("target").alias("title"), "in_links")
+    title_rows, edges = graph_tables(pages)
+    dangling = title_rows.where(F.col("out_degree") == 0)
+    arriving = target_table(edges).select(F.col("target").alias("title"), "in_links")
     joined = dangling.join(arriving, "title", "left")
     return joined.select("title", "n_lines", F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links"))
 
@@ -129,16 +183,18 @@ def duplicate_titles(titled_lines: DataFrame) -> DataFrame:
 
 def self_links(pages: DataFrame) -> DataFrame:
     """Pages that link to themselves: title, self_links, out_degree."""
-    loops = edge_table(pages).where(F.col("src") == F.col("dst")).select(
+    title_rows, edges = graph_tables(pages)
+    loops = edges.where(F.col("src") == F.col("dst")).select(
         F.col("src").alias("title"), F.col("multiplicity").alias("self_links")
     )
-    return loops.join(out_degrees(pages), "title").select("title", "self_links", "out_degree")
+    return loops.join(title_rows, "title").select("title", "self_links", "out_degree")
 
 
 def edge_list(pages: DataFrame) -> DataFrame:
     """Weighted edges: src, dst, multiplicity, dst_is_page."""
-    titles = pages.select(F.col("title").alias("dst")).distinct().withColumn("is_page", F.lit(True))
-    joined = edge_table(pages).join(titles, "dst", "left")
+    title_rows, edges = graph_tables(pages)
+    titles = title_rows.select(F.col("title").alias("dst"), F.lit(True).alias("is_page"))
+    joined = edges.join(titles, "dst", "left")
     return joined.select(
         "src", "dst", "multiplicity", F.coalesce("is_page", F.lit(False)).alias("dst_is_page")
     )
@@ -180,8 +236,9 @@ def title_case_collisions(pages: DataFrame) -> DataFrame:
 
 def top_linked_pages(pages: DataFrame, k: int = 100) -> DataFrame:
     """The k titles with most arriving link occurrences: position, title, in_links."""
-    titles = pages.select(F.col("title").alias("target")).distinct()
-    counted = target_table(edge_table(pages)).join(titles, "target", "left_semi")
+    title_rows, edges = graph_tables(pages)
+    titles = title_rows.select(F.col("title").alias("target"))
+    counted = target_table(edges).join(titles, "target", "left_semi")
     top = counted.orderBy(F.desc("in_links"), F.asc("target")).limit(k)
     return _positions(top, [F.desc("in_links"), F.asc("target")]).select(
         "position", F.col("target").alias("title"), "in_links"

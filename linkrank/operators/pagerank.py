@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.corpus import document_count, page_lines
-from linkrank.operators.graph import title_table
+from linkrank.operators.graph import link_profile, profile_edges
 from linkrank.operators.rank import (
     CHECKPOINT_EVERY,
     DAMPING,
@@ -82,12 +82,30 @@ def rank_lines(
                       checkpoint_every)
 
 
-def link_graph_tables(lines: DataFrame, n_docs: int) -> tuple[DataFrame, DataFrame]:
-    """The stored form of a dump's link graph.
+def link_graph_table(lines: DataFrame, n_docs: int) -> DataFrame:
+    """The stored form of a dump's link graph, built in one pass over the dump.
 
-    Returns the page table (title, n_lines, out_degree, rank = 1/N) with every
-    distinct title, and the edge table (src, dst, multiplicity).
+    One table of two kinds of rows: kind 'title' holds every distinct title
+    with n_lines, links (its out-degree) and rank = 1/N; kind 'edge' holds
+    every distinct (title, dst) link with links = its multiplicity. Written
+    partitioned by kind, each half reads back without touching the other.
     """
-    pages = page_lines(lines)
-    titles = title_table(pages).withColumn("rank", initial_rank(n_docs))
-    return titles, link_edges(pages)
+    profile = link_profile(page_lines(lines))
+    is_title = F.col("n_lines") > 0
+    return profile.select(
+        "title", "dst", "n_lines", "links",
+        F.when(is_title, initial_rank(n_docs)).alias("rank"),
+        F.when(is_title, F.lit("title")).otherwise(F.lit("edge")).alias("kind"),
+    )
+
+
+def stored_titles(graph: DataFrame) -> DataFrame:
+    """title, n_lines, out_degree, rank of a stored link graph."""
+    return graph.where(F.col("kind") == "title").select(
+        "title", "n_lines", F.col("links").alias("out_degree"), "rank"
+    )
+
+
+def stored_edges(graph: DataFrame) -> DataFrame:
+    """src, dst, multiplicity of a stored link graph."""
+    return profile_edges(graph.where(F.col("kind") == "edge"))

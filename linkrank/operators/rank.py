@@ -191,15 +191,13 @@ def initial_ranks(graph: RankGraph, rank: Column | DataFrame, budget: DataFrame
 
 
 def _shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """The ranks as the right side of the edge join, salted when needed.
+    """The ranks as the right side of a salted edge join.
 
-    Unsalted, the ranks are already partitioned by title and join as they are.
-    Salted, every page's row is repeated for each of its buckets and sent to
-    the partition of that (page, bucket).
+    Every page's row is repeated for each of its buckets and sent to the
+    partition of that (page, bucket). Unsalted, the ranks are already
+    partitioned by title and join as they are.
     """
     keys = graph.keys
-    if not graph.salted:
-        return ranks.withColumnRenamed("title", "src").hint("shuffle_hash")
     exploded = ranks.select(
         *keys,
         F.col("title").alias("src"),
@@ -207,7 +205,53 @@ def _shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
         "rank", "out_degree", "fanout", "remaining",
         *(["hist"] if "hist" in ranks.columns else []),
     )
-    return exploded.repartition(graph.partitions, *keys, "src", "bucket").hint("shuffle_hash")
+    return exploded.repartition(graph.partitions, *keys, "src", "bucket")
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _update_sql(graph: RankGraph, tracked: bool) -> str:
+    """One update as a single SQL statement over {edges} and {shares}.
+
+    Spark analyses a statement once, whereas every DataFrame operation is
+    analysed on its own against the whole (growing) plan; a statement keeps
+    the cost of building an update small and constant. The steps: each edge
+    sends its source's share to its target and each marker carries its page's
+    state; the sum per target is the only exchange.
+    """
+    keys = [_ident(k) for k in graph.keys]
+    src = "src" if graph.salted else "title"
+    on = [f"e.{k} = s.{k}" for k in keys] + [f"e.src = s.{src}"]
+    if graph.salted:
+        on.append("e.bucket = s.bucket")
+    carried = ["out_degree", "fanout", "remaining"] + (["hist"] if tracked else [])
+    flows = [f"e.{k} AS {k}" for k in keys] + [
+        "CASE WHEN e.marker THEN e.src ELSE e.dst END AS title",
+        "CASE WHEN e.marker THEN 0.0D WHEN s.remaining > 0 "
+        "THEN e.multiplicity * (s.rank / s.out_degree) END AS mass",
+        "e.marker AS active",
+        "CASE WHEN e.marker THEN s.rank END AS prev_rank",
+    ] + [f"CASE WHEN e.marker THEN s.{c} END AS {c}" for c in carried]
+    summed = [*keys, "title", "sum(mass) AS inbound", "max(active) AS active",
+              "max(prev_rank) AS prev_rank"] + [f"max({c}) AS {c}" for c in carried]
+    new_rank = (
+        f"CASE WHEN remaining > 0 THEN {1.0 - graph.damping!r}D + {graph.damping!r}D"
+        " * coalesce(inbound, 0.0D) ELSE prev_rank END"
+    )
+    result = [*keys, "title", f"{new_rank} AS rank", "prev_rank", "out_degree", "fanout",
+              "CASE WHEN remaining > 0 THEN remaining - 1 ELSE remaining END AS remaining",
+              "active"]
+    if tracked:
+        result.append(f"concat(hist, array({new_rank})) AS hist")
+    return (
+        f"SELECT {', '.join(result)} FROM ("
+        f"SELECT {', '.join(summed)} FROM ("
+        f"SELECT /*+ SHUFFLE_HASH(s) */ {', '.join(flows)} "
+        f"FROM {{edges}} e JOIN {{shares}} s ON {' AND '.join(on)}"
+        f") GROUP BY {', '.join([*keys, 'title'])})"
+    )
 
 
 def update(graph: RankGraph, ranks: DataFrame) -> DataFrame:
@@ -217,51 +261,12 @@ def update(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     result also holds rows for targets that are not active pages (active is
     false); the next update's join drops them, and `active_ranks` removes them
     from results. The plan holds no per-update constants, so every update
-    reuses the code Spark generated for the first one, and it takes five
-    DataFrame operations, which keeps plan building cheap.
+    reuses the code Spark generated for the first one.
     """
-    keys = graph.keys
     tracked = "hist" in ranks.columns
-    on = [*keys, "src", "bucket"] if graph.salted else [*keys, "src"]
-    joined = graph.edges.join(_shares(graph, ranks), on)
-    live = F.col("remaining") > 0
-    marker = F.col("marker")
-    flows = joined.select(
-        *keys,
-        F.when(marker, F.col("src")).otherwise(F.col("dst")).alias("title"),
-        F.when(marker, F.lit(0.0))
-        .when(live, F.col("multiplicity") * (F.col("rank") / F.col("out_degree")))
-        .alias("mass"),
-        marker.alias("active"),
-        F.when(marker, F.col("rank")).alias("prev_rank"),
-        F.when(marker, F.col("out_degree")).alias("out_degree"),
-        F.when(marker, F.col("fanout")).alias("fanout"),
-        F.when(marker, F.col("remaining")).alias("remaining"),
-        *([F.when(marker, F.col("hist")).alias("hist")] if tracked else []),
-    )
-    summed = flows.groupBy(*keys, "title").agg(
-        F.sum("mass").alias("inbound"),
-        F.max("active").alias("active"),
-        F.max("prev_rank").alias("prev_rank"),
-        F.max("out_degree").alias("out_degree"),
-        F.max("fanout").alias("fanout"),
-        F.max("remaining").alias("remaining"),
-        *([F.max("hist").alias("hist")] if tracked else []),
-    )
-    new_rank = (
-        F.when(live, damped(F.coalesce(F.col("inbound"), F.lit(0.0)), graph.damping))
-        .otherwise(F.col("prev_rank"))
-    )
-    return summed.select(
-        *keys,
-        "title",
-        new_rank.alias("rank"),
-        "prev_rank",
-        "out_degree",
-        "fanout",
-        F.when(live, F.col("remaining") - 1).otherwise(F.col("remaining")).alias("remaining"),
-        "active",
-        *([F.concat("hist", F.array(new_rank)).alias("hist")] if tracked else []),
+    shares = _shares(graph, ranks) if graph.salted else ranks
+    return ranks.sparkSession.sql(
+        _update_sql(graph, tracked), edges=graph.edges, shares=shares
     )
 
 

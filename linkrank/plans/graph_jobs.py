@@ -9,7 +9,6 @@ from linkrank.functions.markup import is_document, links_of, title_of
 from linkrank.operators import graph as G
 from linkrank.operators.corpus import document_count, page_lines
 from linkrank.operators.pagerank import initial_rank
-from linkrank.operators.rank import link_edges
 from linkrank.plans.common import load_corpus, output_dir, store
 
 
@@ -101,8 +100,7 @@ def corpus_stats(lines: DataFrame) -> DataFrame:
         ).cast("bigint").alias("links"),
     )
     pages = page_lines(lines)
-    titles = G.title_table(pages)
-    edges = link_edges(pages)
+    titles, edges = G.graph_tables(pages)
     title_figures = titles.agg(
         F.count(F.lit(1)).cast("bigint").alias("titles"),
         F.count_if(F.col("out_degree") > 0).cast("bigint").alias("active"),

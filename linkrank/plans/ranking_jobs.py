@@ -10,9 +10,16 @@ from linkrank.functions.ordering import rank_order_key, ranking_order
 from linkrank.operators import graph as G
 from linkrank.operators.corpus import document_count, merge_corpus_keys, page_lines
 from linkrank.operators.order import number_rows, top_k
-from linkrank.operators.pagerank import initial_rank, link_graph_tables, rank_edges, rank_lines
+from linkrank.operators.pagerank import (
+    initial_rank,
+    link_graph_table,
+    rank_edges,
+    rank_lines,
+    stored_edges,
+)
 from linkrank.operators.rank import (
     UPDATES,
+    checkpoint,
     initial_ranks,
     link_edges,
     prepare_graph,
@@ -29,17 +36,16 @@ def rank_corpus(lines: DataFrame, out_dir: str, updates: int = UPDATES) -> DataF
     """Ranks a dump and writes its ranking as text; returns title, rank.
 
     The steps are those of a batch ranking run: count N over the whole input,
-    store the link graph (a page table with the initial rank 1/N and an edge
-    table) under `out_dir/graph`, run the updates on the stored graph and write
-    `title<TAB>rank` lines, rank descending then title, to `out_dir/ranking`.
+    store the link graph (title rows with the initial rank 1/N and edge rows,
+    from one parse of the dump; see `link_graph_table`) under `out_dir/graph`,
+    run the updates on the stored edges and write `title<TAB>rank` lines, rank
+    descending then title, to `out_dir/ranking`.
     Nothing outside `out_dir` is written, and an existing path is never
     replaced, so a failed run leaves no partial ranking behind.
     """
     n_docs = document_count(lines)
-    pages, edges = link_graph_tables(lines, n_docs)
-    store(pages, f"{out_dir}/graph/pages")
-    stored_edges = store(edges, f"{out_dir}/graph/edges")
-    ranking = rank_edges(stored_edges, n_docs, updates=updates, edges_stored=True).result()
+    graph = store(link_graph_table(lines, n_docs), f"{out_dir}/graph", partition_by=["kind"])
+    ranking = rank_edges(stored_edges(graph), n_docs, updates=updates, edges_stored=True).result()
     write_ranking_text(ranking, f"{out_dir}/ranking")
     return ranking
 
@@ -77,10 +83,12 @@ def top_pages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def page_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ranked page: rank, out_degree, in_links and the lines titled with it."""
     lines = load_corpus(spark, tables_dir)
-    ranks = rank_lines(lines).ranks
-    pages = page_lines(lines)
-    arriving = G.target_table(link_edges(pages)).select(F.col("target").alias("title"), "in_links")
-    counts = G.title_table(pages).select("title", "n_lines")
+    # One parse: the materialised profile feeds both the ranking and the report.
+    profile = checkpoint(G.link_profile(page_lines(lines)))
+    titles, edges = G.profile_titles(profile), G.profile_edges(profile)
+    ranks = rank_edges(edges, document_count(lines), edges_stored=True).ranks
+    arriving = G.target_table(edges).select(F.col("target").alias("title"), "in_links")
+    counts = titles.select("title", "n_lines")
     report = ranks.select("title", "rank", "out_degree").join(arriving, "title", "left").join(
         counts, "title"
     )

@@ -31,6 +31,9 @@ def test_an_update_shuffles_only_the_contributions(spark):
         # The cached edges are joined where they lie; the only exchange in the
         # update itself is the one that sums contributions per target.
         assert plan.count("Exchange hashpartitioning(title") == 1
+        # The next update joins the ranks where that sum left them.
+        plan = plan_text(update(graph, update(graph, start)))
+        assert plan.count("Exchange hashpartitioning(title") == 2
         assert "InMemoryTableScan" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     finally:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 TITLE_PATTERN = r"<title>(.+?)</title>"
 TEXT_PATTERN = r"<text.*?>(.+?)</text>"
 LINK_PATTERN = r"\[\[(.+?)\]\]"
+# The redirect element of a redirect page; its title attribute names the target.
+REDIRECT_MARK = '<redirect title="'
+REDIRECT_PATTERN = r'<redirect title="([^"]+)"'
 
 # The Unicode White_Space characters, as a Java regex character class:
 # U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
@@ -62,6 +65,12 @@ def links_of(line: str | Column = "line") -> Column:
     return links_in(body_of(line))
 
 
+def redirect_of(line: str | Column = "line") -> Column:
+    """The target named by a line's first redirect element, or null without one."""
+    r = F.regexp_extract(line_text(line), REDIRECT_PATTERN, 1)
+    return F.when(r != "", r)
+
+
 def is_blank(text: str | Column) -> Column:
     """True when a non-empty text holds only Unicode white space."""
     return _col(text).rlike("\\A" + WHITE_SPACE_CLASS + "+\\z")

@@ -200,6 +200,60 @@ def edge_list(pages: DataFrame) -> DataFrame:
     )
 
 
+def reciprocal_links(pages: DataFrame) -> DataFrame:
+    """Pairs of pages that link to each other: page_a < page_b, a_to_b, b_to_a.
+
+    Mutual links pass rank back and forth, so such clusters lift each other.
+    The edge table is split by the order of its two ends and joined with
+    itself on the (unordered) pair; pairs are distinct keys, so a hub that
+    many pages link to adds no hot key. Self-links are left out.
+    """
+    edges = edge_table(pages)
+    forward = edges.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("page_a"), F.col("dst").alias("page_b"),
+        F.col("multiplicity").alias("a_to_b"),
+    )
+    backward = edges.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("page_a"), F.col("src").alias("page_b"),
+        F.col("multiplicity").alias("b_to_a"),
+    )
+    return forward.join(backward, ["page_a", "page_b"]).select("page_a", "page_b", "a_to_b", "b_to_a")
+
+
+def redirect_report(pages: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Redirect pages, their targets and the links that reach them.
+
+    `redirects` holds title, redirect_to for every titled line that declares
+    a redirect. Ranking treats a redirect page as an ordinary page, so the
+    mass of links that reach it stays there instead of passing to the
+    target. Per (title, redirect_to): n_lines declaring it, the title's
+    out_degree, in_links and linking_pages arriving at the title, and
+    whether the target is a page (exact title) and an active one.
+    """
+    title_rows, edges = graph_tables(pages)
+    declared = redirects.groupBy("title", "redirect_to").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines")
+    )
+    arriving = target_table(edges).withColumnRenamed("target", "title")
+    targets = title_rows.select(
+        F.col("title").alias("redirect_to"),
+        F.lit(True).alias("target_is_page"),
+        (F.col("out_degree") > 0).alias("target_is_active"),
+    )
+    report = (
+        declared.join(title_rows.select("title", "out_degree"), "title")
+        .join(arriving, "title", "left")
+        .join(targets, "redirect_to", "left")
+    )
+    return report.select(
+        "title", "redirect_to", "n_lines", "out_degree",
+        F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links"),
+        F.coalesce("linking_pages", F.lit(0)).cast("bigint").alias("linking_pages"),
+        F.coalesce("target_is_page", F.lit(False)).alias("target_is_page"),
+        F.coalesce("target_is_active", F.lit(False)).alias("target_is_active"),
+    )
+
+
 def decorated_links(pages: DataFrame) -> DataFrame:
     """Targets with nested markup, an alias, an anchor or outer white space.
 

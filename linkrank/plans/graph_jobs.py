@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.markup import is_document, links_of, title_of
+from linkrank.functions.markup import REDIRECT_MARK, is_document, links_of, redirect_of, title_of
 from linkrank.operators import graph as G
 from linkrank.operators.corpus import document_count, page_lines
 from linkrank.operators.pagerank import initial_rank
@@ -50,6 +50,24 @@ def dangling_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.dangling_pages(_pages(spark, tables_dir))
 
 
+def reciprocal_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.reciprocal_links(_pages(spark, tables_dir))
+
+
+def redirect_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redirect pages with their targets and arriving links.
+
+    The redirect lines come from a cheap substring filter on the line before
+    any regex runs; the titles and links come from the one shared profile.
+    """
+    lines = load_corpus(spark, tables_dir)
+    marked = lines.where(F.col("line").contains(REDIRECT_MARK))
+    redirects = marked.select(
+        title_of("line").alias("title"), redirect_of("line").alias("redirect_to")
+    ).where(F.col("title").isNotNull() & F.col("redirect_to").isNotNull())
+    return G.redirect_report(page_lines(lines), redirects)
+
+
 def duplicate_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = load_corpus(spark, tables_dir)
     titled = lines.select(

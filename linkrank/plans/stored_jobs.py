@@ -14,7 +14,7 @@ from linkrank.operators import stored as S
 from linkrank.operators.order import number_rows, top_k
 from linkrank.operators.rank import UPDATES, link_edges, rank_graph
 from linkrank.plans.common import load_saved_graph, output_dir, store
-from linkrank.sources.sinks import write_run_rankings_text
+from linkrank.sources.sinks import append_partitions, write_run_rankings_text
 from linkrank.sources.tables import GRAPH_SCHEMA
 
 TOP = 100
@@ -27,18 +27,12 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_graph(graph: DataFrame, path: str) -> DataFrame:
     """Stores graph runs at `path`, one folder per run, and reads them back.
 
-    Runs are written with dynamic partition overwrite: writing a run replaces
-    that run's folder only, and every other run already stored at `path`
-    stays untouched.
+    Runs are added as new partitions: every run already stored at `path`
+    stays untouched, and writing a run that is already stored there raises
+    instead of replacing it. Rows keep the partitioning they arrive with (by
+    run and title), so a large run is written by many tasks, not one.
     """
-    (
-        graph.select(*S.GRAPH_COLUMNS)
-        .repartition("run_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    append_partitions(graph.select(*S.GRAPH_COLUMNS), path, "run_id")
     return graph.sparkSession.read.schema(GRAPH_SCHEMA).parquet(path).select(*S.GRAPH_COLUMNS)
 
 

@@ -23,6 +23,44 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def stored_partitions(spark, path: str, column: str) -> list[str]:
+    """Values of `column` that already have a `column=<value>` folder at `path`.
+
+    Lists folder names only (one entry per stored partition); no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
+def append_partitions(df: DataFrame, path: str, column: str) -> str:
+    """Adds the partitions of `df` by `column` to the table at `path`.
+
+    Partitions already stored at `path` are never replaced or added to: when
+    `df` holds any of them, nothing is written and a ValueError is raised.
+    Other stored partitions stay untouched, and a new path becomes a new table.
+    """
+    spark = df.sparkSession
+    stored = stored_partitions(spark, path, column)
+    if stored:
+        existing = spark.createDataFrame([(v,) for v in stored], f"{column} string")
+        clash = (
+            df.select(F.col(column).cast("string").alias(column))
+            .join(existing, column, "left_semi")
+            .limit(1)
+            .collect()
+        )
+        if clash:
+            raise ValueError(f"{path} already holds {column}={clash[0][0]}; not replacing it")
+    df.write.mode("append").partitionBy(column).parquet(path)
+    return path
+
+
 def ranking_lines(ranking: DataFrame, rank: str = "rank", title: str = "title") -> DataFrame:
     """The text form of a ranking row: title<TAB>rank, rank as Spark prints a double."""
     return F.concat_ws("\t", F.col(title), F.col(rank).cast("string")).alias("value")

@@ -114,13 +114,18 @@ def test_resume_after_stopping_equals_running_through(spark):
 def test_writing_a_run_leaves_other_runs_untouched(spark, tmp_path):
     path = str(tmp_path / "graph")
     g = graph_rows(spark, RUNS)
-    write_graph(g, path)
-    rewritten = graph_rows(spark, [(2, "A", ["A"], 2.0, 5)])
-    back = write_graph(rewritten, path)
+    write_graph(g.where("run_id = 1"), path)
+    back = write_graph(g.where("run_id = 2"), path)
     got = sorted((r["run_id"], r["title"], r["rank"]) for r in back.collect())
-    assert got == [(1, "A", 0.3), (1, "B", 0.6), (1, "C", 0.9), (1, "D", 0.2), (2, "A", 2.0)]
+    want = sorted((r[0], r[1], r[3]) for r in RUNS)
+    assert got == want
     first = [r for r in back.collect() if r["title"] == "A" and r["run_id"] == 1][0]
     assert first["links"] == ["B", "B", "Gone"]
+    # A run that is already stored is never replaced: the write fails and nothing changes.
+    with pytest.raises(ValueError):
+        write_graph(graph_rows(spark, [(2, "A", ["A"], 2.0, 5)]), path)
+    again = sorted((r["run_id"], r["title"], r["rank"]) for r in spark.read.parquet(path).collect())
+    assert again == want
 
 
 def test_graph_stats_profile_each_run(spark):

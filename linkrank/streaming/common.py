@@ -1,14 +1,17 @@
 """Shared pieces of the streaming jobs: sources, versioned tables and runs.
 
 Stored results are versioned: after micro-batch b a job writes its table to
-`<table>/v=<b>` (zero-padded) and the newest complete version is the current
-table. A batch that is replayed after a failure writes the same version again,
-so results are exactly-once together with the stream's checkpoint, and no
-job ever deletes an earlier version.
+`<table>/v=<b>-<attempt>` (b zero-padded) and the newest complete version (one
+with Spark's success marker) is the current table. A batch that is replayed
+after a failure keeps the version it completed before, or writes a fresh
+attempt when none completed, so results are exactly-once together with the
+stream's checkpoint. Nothing is ever deleted or overwritten: an attempt that
+failed half-way stays where it is and is never read.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,43 +47,52 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def version_path(table: str, batch_id: int) -> str:
-    return f"{table}/v={batch_id:0{VERSION_DIGITS}d}"
+def complete_versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """Batch id -> folder of every complete version of `table`."""
+    jpath, fs = _fs(spark, table)
+    if not fs.exists(jpath):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        batch = name[2:].split("-", 1)[0]
+        if name.startswith("v=") and batch.isdigit() and fs.exists(
+            spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            found.setdefault(int(batch), f"{table}/{name}")
+    return found
 
 
 def write_version(df: DataFrame, table: str, batch_id: int) -> str:
     """Writes `df` as version `batch_id` of `table`, once.
 
-    A version that completed before (it has Spark's success marker) is kept as
-    it is; an attempt that failed half-way is written again.
+    A version that completed before is kept as it is; otherwise the batch is
+    written to a new attempt folder.
     """
     spark = df.sparkSession
-    path = version_path(table, batch_id)
-    if _exists(spark, f"{path}/_SUCCESS"):
-        return path
-    mode = "overwrite" if _exists(spark, path) else "errorifexists"
-    df.write.mode(mode).parquet(path)
+    done = complete_versions(spark, table).get(batch_id)
+    if done is not None:
+        return done
+    path = f"{table}/v={batch_id:0{VERSION_DIGITS}d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The newest complete version of `table`, or None before the first one."""
-    jpath, fs = _fs(spark, table)
-    if not fs.exists(jpath):
-        return None
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-            spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            names.append(name)
-    return f"{table}/{max(names)}" if names else None
+    versions = complete_versions(spark, table)
+    return versions[max(versions)] if versions else None
+
+
+def read_versions(spark: SparkSession, table: str, schema: StructType, upto: int) -> DataFrame:
+    """The rows of every complete version of `table` up to batch `upto`, together.
+
+    For tables that hold one batch's rows per version (appended input).
+    """
+    paths = [p for b, p in sorted(complete_versions(spark, table).items()) if b <= upto]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_latest(spark: SparkSession, table: str, schema: StructType) -> DataFrame:

@@ -20,6 +20,7 @@ from linkrank.plans.common import output_dir
 from linkrank.sources.tables import CORPUS_SCHEMA, CORPUS_TABLE
 from linkrank.streaming.common import (
     read_latest,
+    read_versions,
     run_until_caught_up,
     table_stream,
     upsert,
@@ -164,9 +165,9 @@ def stream_in_degrees(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def _landed_lines(spark: SparkSession, corpus_table: str, upto: int) -> DataFrame:
     """All lines stored by batches up to `upto`."""
-    stored = T.StructType(CORPUS_SCHEMA.fields + [T.StructField("v", T.LongType())])
-    landed = spark.read.schema(stored).parquet(corpus_table)
-    return landed.where(F.col("v") <= upto).select("source_file", "line_no", "line")
+    return read_versions(spark, corpus_table, CORPUS_SCHEMA, upto).select(
+        "source_file", "line_no", "line"
+    )
 
 
 def stream_rank_corpus(lines: DataFrame, out_dir: str) -> DataFrame:

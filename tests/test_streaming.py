@@ -106,3 +106,24 @@ def test_late_listings_revise_hours_or_are_dropped_after_the_allowance(spark, tm
              stream_landings_watermarked(listing_stream(spark, landing, 1), str(tmp_path / "f")).collect()}
     assert final == {10: 2}
     assert os.path.isdir(str(tmp_path / "f" / "checkpoint"))
+
+
+def test_versions_are_written_once_and_half_written_attempts_are_never_read(spark, tmp_path):
+    from linkrank.streaming.common import latest_version, read_versions, write_version
+
+    table = str(tmp_path / "table")
+    first = spark.createDataFrame([("f", 1, "a")], CORPUS_SCHEMA)
+    kept = write_version(first, table, 0)
+    # A replayed batch keeps what it completed before.
+    assert write_version(spark.createDataFrame([("f", 9, "z")], CORPUS_SCHEMA), table, 0) == kept
+    # An attempt that never completed: its files are there but it has no success marker.
+    spark.createDataFrame([("g", 1, "b")], CORPUS_SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{table}/v=000000000001-halfwritten")
+    assert not os.path.exists(f"{table}/v=000000000001-halfwritten/_SUCCESS")
+    assert latest_version(spark, table) == kept
+    assert [tuple(r) for r in read_versions(spark, table, CORPUS_SCHEMA, 5).collect()] == [("f", 1, "a")]
+    second = write_version(spark.createDataFrame([("g", 2, "c")], CORPUS_SCHEMA), table, 1)
+    assert second != f"{table}/v=000000000001-halfwritten" and latest_version(spark, table) == second
+    rows = sorted(tuple(r) for r in read_versions(spark, table, CORPUS_SCHEMA, 1).collect())
+    assert rows == [("f", 1, "a"), ("g", 2, "c")]

@@ -103,23 +103,18 @@ def corpus_stats(lines: DataFrame) -> DataFrame:
 
     Each figure comes from a map-side combined aggregate; the one-row results
     are stacked and folded into one row, so no step joins on a constant key.
+    The regex parse runs once: row counts need only the line length, and
+    every figure about titles and links comes from the shared link profile.
     """
-    per_row = lines.select(
-        is_document("line").alias("is_doc"),
-        title_of("line").alias("title"),
-        F.size(links_of("line")).alias("n_links"),
-    )
-    rows = per_row.agg(
+    rows = lines.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if("is_doc").cast("bigint").alias("n_docs"),
-        F.count("title").cast("bigint").alias("titled_rows"),
-        F.coalesce(
-            F.sum(F.when(F.col("title").isNotNull(), F.col("n_links"))), F.lit(0)
-        ).cast("bigint").alias("links"),
+        F.count_if(is_document("line")).cast("bigint").alias("n_docs"),
     )
     pages = page_lines(lines)
     titles, edges = G.graph_tables(pages)
     title_figures = titles.agg(
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("titled_rows"),
+        F.coalesce(F.sum("out_degree"), F.lit(0)).cast("bigint").alias("links"),
         F.count(F.lit(1)).cast("bigint").alias("titles"),
         F.count_if(F.col("out_degree") > 0).cast("bigint").alias("active"),
     )

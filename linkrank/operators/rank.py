@@ -293,20 +293,31 @@ def run_updates(
     """Runs `updates` synchronous updates from `ranks`.
 
     Returns the final ranks and, with `keep_history`, the ranks after every
-    update (each checkpointed, so reading them does not recompute the chain).
-    The final ranks are always checkpointed.
+    update. The history rides along as one array of ranks per page, so it
+    costs no extra checkpoints: step i is a projection (rank = entry i + 1,
+    prev_rank = entry i) of the final ranks, which are always checkpointed.
     """
     if updates < 0:
         raise ValueError("updates must not be negative")
-    history: list[DataFrame] = []
-    current = ranks
+    current = ranks.withColumn("hist", F.array(F.col("rank"))) if keep_history else ranks
     for step in range(1, updates + 1):
         current = update(graph, current)
-        if keep_history or step == updates or step % checkpoint_every == 0:
+        if step == updates or step % checkpoint_every == 0:
             current = checkpoint(current)
-        if keep_history:
-            history.append(active_ranks(current))
-    return active_ranks(current), history
+    final = active_ranks(current)
+    if not keep_history:
+        return final, []
+    keys = graph.keys
+    history = [
+        final.select(
+            *keys, "title",
+            F.element_at("hist", step + 1).alias("rank"),
+            F.element_at("hist", step).alias("prev_rank"),
+            "out_degree", "fanout",
+        )
+        for step in range(1, updates + 1)
+    ]
+    return final.drop("hist"), history
 
 
 def rank_graph(

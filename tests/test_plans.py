@@ -50,3 +50,12 @@ def test_hub_sources_are_split_over_buckets(spark):
         assert buckets > 1
     finally:
         graph.release()
+
+
+def test_top_pages_take_the_first_k_without_a_full_sort(spark):
+    from linkrank.plans.ranking_jobs import top_pages
+
+    ranks = spark.createDataFrame([(f"P{i}", float(i % 7)) for i in range(500)], "title string, rank double")
+    plan = plan_text(top_pages(ranks, 10))
+    # Each task keeps its own first k; only those k rows per task are merged.
+    assert "TakeOrderedAndProject" in plan

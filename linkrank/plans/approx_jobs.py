@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.corpus import page_lines
 from linkrank.operators.graph import edge_table, target_table
+from linkrank.operators.rank import checkpoint
 from linkrank.plans.common import load_corpus
 from linkrank.plans.ranking_jobs import quantile_rows
 
@@ -44,8 +45,12 @@ def approx_in_degree_quantiles_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def heavy_targets(pages: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Targets with at least `share` of all link occurrences: target, est_links."""
-    counted = target_table(edge_table(pages))
+    """Targets with at least `share` of all link occurrences: target, est_links.
+
+    The per-target counts are checkpointed once (they are far smaller than the
+    dump), so the total and the filter read them without parsing twice.
+    """
+    counted = checkpoint(target_table(edge_table(pages)))
     total = counted.agg(F.sum("in_links").alias("m")).first()["m"] or 0
     return counted.where(F.col("in_links") >= F.lit(share * total)).select(
         "target", F.col("in_links").alias("est_links")

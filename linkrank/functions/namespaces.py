@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 MAIN_NAMESPACE = 0
 CATEGORY_NAMESPACE = 14
+# Namespace lists up to this many prefixes are broadcast to every task.
+BROADCAST_PREFIXES = 100_000
 
 
 def title_prefix(title: str | Column = "title") -> Column:
@@ -23,8 +25,11 @@ def title_prefix(title: str | Column = "title") -> Column:
 def with_namespace(pages: DataFrame, namespaces: DataFrame, title: str = "title") -> DataFrame:
     """Adds ns_id, canonical and content to every row of `pages`.
 
-    The namespace list is tiny and fixed per wiki; the planner broadcasts it
-    from its measured size, and otherwise falls back to a shuffle join.
+    A wiki has a few dozen namespace prefixes, so the list is broadcast once
+    its row count is checked to be at most `BROADCAST_PREFIXES`. A longer list
+    is joined by shuffle instead, and then only titles that have a prefix take
+    part: titles without one (most of a wiki) would otherwise all share the
+    null key and meet in one task.
     """
     ns = namespaces.select(
         F.col("prefix").alias("_ns_prefix"),
@@ -32,9 +37,15 @@ def with_namespace(pages: DataFrame, namespaces: DataFrame, title: str = "title"
         F.col("canonical").alias("_ns_canonical"),
         F.col("content").alias("_ns_content"),
     )
-    joined = pages.withColumn("_ns_key", title_prefix(title)).join(
-        ns, F.col("_ns_key") == F.col("_ns_prefix"), "left"
-    )
+    keyed = pages.withColumn("_ns_key", title_prefix(title))
+    on = F.col("_ns_key") == F.col("_ns_prefix")
+    if ns.count() <= BROADCAST_PREFIXES:
+        joined = keyed.join(F.broadcast(ns), on, "left")
+    else:
+        prefixed = keyed.where(F.col("_ns_key").isNotNull()).join(ns, on, "left")
+        joined = prefixed.unionByName(
+            keyed.where(F.col("_ns_key").isNull()), allowMissingColumns=True
+        )
     return joined.select(
         *[F.col(c) for c in pages.columns],
         F.coalesce("_ns_id", F.lit(MAIN_NAMESPACE)).alias("ns_id"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.small import broadcast_if_small
+
 MAIN_NAMESPACE = 0
 CATEGORY_NAMESPACE = 14
 # Namespace lists up to this many prefixes are broadcast to every task.
@@ -39,8 +41,9 @@ def with_namespace(pages: DataFrame, namespaces: DataFrame, title: str = "title"
     )
     keyed = pages.withColumn("_ns_key", title_prefix(title))
     on = F.col("_ns_key") == F.col("_ns_prefix")
-    if ns.count() <= BROADCAST_PREFIXES:
-        joined = keyed.join(F.broadcast(ns), on, "left")
+    small = broadcast_if_small(ns, BROADCAST_PREFIXES)
+    if small is not ns:
+        joined = keyed.join(small, on, "left")
     else:
         prefixed = keyed.where(F.col("_ns_key").isNotNull()).join(ns, on, "left")
         joined = prefixed.unionByName(

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from linkrank.functions.ordering import ranking_order
 from linkrank.operators import stored as S
 from linkrank.operators.order import number_rows, top_k
-from linkrank.operators.rank import UPDATES, link_edges, rank_graph
+from linkrank.operators.rank import UPDATES, checkpoint, link_edges, rank_graph
+from linkrank.operators.small import broadcast_if_small
 from linkrank.plans.common import load_saved_graph, output_dir, store
 from linkrank.sources.sinks import append_partitions, write_run_rankings_text
 from linkrank.sources.tables import GRAPH_SCHEMA
 
 TOP = 100
+# Per-run tables (one row per run) up to this size are broadcast.
+BROADCAST_RUNS = 1_000_000
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,6 +158,9 @@ def resume_ranking(graph: DataFrame, target: int = UPDATES) -> DataFrame:
     budget = progress.select(
         "run_id", F.greatest(F.lit(0), F.lit(target) - F.col("done")).cast("int").alias("budget")
     )
+    # One row per run, joined to every page of its run: materialised once and
+    # broadcast, so no join on run_id gathers a whole run in one task.
+    budget = broadcast_if_small(checkpoint(budget), BROADCAST_RUNS)
     finished = graph.join(budget.where(F.col("budget") == 0), "run_id", "left_semi")
     resumed = update_runs(graph, budget=budget)
     return finished.select(*S.GRAPH_COLUMNS).unionByName(resumed.select(*S.GRAPH_COLUMNS))

@@ -159,3 +159,50 @@ def test_total_rank_follows_the_mass_identity_when_no_mass_is_lost(spark):
     total = sum(ranks_of(rank_lines(df).result()).values())
     n = 7
     assert total == pytest.approx(n - (n - n * (1 / 7)) * 0.85 ** 10, rel=1e-12)
+
+
+def brute_force_fixed_point(lines_titles_links, n_docs, tolerance, max_updates, d=0.85):
+    out = defaultdict(list)
+    for title, links in lines_titles_links:
+        out[title].extend(links)
+    active = {t for t, links in out.items() if links}
+    ranks = {t: 1.0 / n_docs for t in active}
+    for step in range(1, max_updates + 1):
+        inbound = defaultdict(float)
+        for u in active:
+            for v, k in Counter(out[u]).items():
+                inbound[v] += k * ranks[u] / len(out[u])
+        new = {v: (1 - d) + d * inbound[v] for v in active}
+        change = max(abs(new[v] - ranks[v]) for v in active)
+        ranks = new
+        if change < tolerance:
+            return ranks, step
+    return ranks, max_updates
+
+
+@pytest.mark.parametrize("block,max_updates", [(5, 1000), (3, 1000), (7, 12)])
+def test_fixed_point_stops_at_the_first_settled_update(spark, block, max_updates):
+    from linkrank.operators.pagerank import initial_rank
+    from linkrank.operators.rank import initial_ranks, prepare_graph, run_to_fixed_point
+
+    pages = [("q0", ["q2"]), ("q1", ["q1", "q2"]), ("q2", ["q0", "q2", "q3"]), ("q3", ["q3", "q4"]),
+             ("q4", ["q6"]), ("q5", ["q5", "q6", "Gone"]), ("q6", ["q3", "q4", "q6"]), ("q7", [])]
+    lines = [f"<title>{t}</title><text>" + "".join(f"[[{x}]]" for x in links) + ".</text>"
+             for t, links in pages] + ["", " "]
+    want, steps = brute_force_fixed_point(pages, n_docs=9, tolerance=1e-10, max_updates=max_updates)
+    graph = prepare_graph(link_edges(
+        corpus(spark, lines).select(
+            F.regexp_extract("line", "<title>(.+?)</title>", 1).alias("title"),
+            F.regexp_extract_all("line", F.lit(r"\[\[(.+?)\]\]"), 1).alias("links"),
+        )
+    ))
+    try:
+        start = initial_ranks(graph, initial_rank(9))
+        got_df, applied = run_to_fixed_point(graph, start, 1e-10, max_updates, block)
+        got = ranks_of(got_df)
+    finally:
+        graph.release()
+    assert applied == steps
+    assert set(got) == set(want)
+    for t in want:
+        assert got[t] == pytest.approx(want[t], rel=1e-12)

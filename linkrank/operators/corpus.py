@@ -144,3 +144,24 @@ def merge_corpus_keys(lines: DataFrame) -> DataFrame:
     was delivered many times.
     """
     return lines.groupBy("source_file", "line_no").agg(F.first("line").alias("line"))
+
+
+def merge_parsed_keys(lines: DataFrame) -> DataFrame:
+    """Parsed lines, one per (source_file, line_no): is_doc, title, links.
+
+    The same merge as `merge_corpus_keys`, but each row is parsed first and
+    only what ranking needs (the document flag, the title and the links)
+    travels through the shuffle, not the line's prose. The three values are
+    taken from one row of each key, as one struct.
+    """
+    parsed = lines.select(
+        "source_file",
+        "line_no",
+        F.struct(
+            is_document("line").alias("is_doc"),
+            title_of("line").alias("title"),
+            links_in(body_of("line")).alias("links"),
+        ).alias("parsed"),
+    )
+    merged = parsed.groupBy("source_file", "line_no").agg(F.first("parsed").alias("parsed"))
+    return merged.select("source_file", "line_no", "parsed.*")

@@ -82,15 +82,15 @@ def rank_lines(
                       checkpoint_every)
 
 
-def link_graph_table(lines: DataFrame, n_docs: int) -> DataFrame:
-    """The stored form of a dump's link graph, built in one pass over the dump.
+def page_graph_table(pages: DataFrame, n_docs: int) -> DataFrame:
+    """The stored form of a dump's link graph, from one pass over its page lines.
 
     One table of two kinds of rows: kind 'title' holds every distinct title
     with n_lines, links (its out-degree) and rank = 1/N; kind 'edge' holds
     every distinct (title, dst) link with links = its multiplicity. Written
     partitioned by kind, each half reads back without touching the other.
     """
-    profile = link_profile(page_lines(lines))
+    profile = link_profile(pages)
     is_title = F.col("n_lines") > 0
     return profile.select(
         "title", "dst", "n_lines", "links",

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from linkrank.functions.namespaces import CATEGORY_NAMESPACE, with_namespace
 from linkrank.functions.ordering import rank_order_key, ranking_order
 from linkrank.operators import graph as G
-from linkrank.operators.corpus import document_count, merge_corpus_keys, page_lines
+from linkrank.operators.corpus import document_count, merge_parsed_keys, page_lines
 from linkrank.operators.order import number_rows, top_k
 from linkrank.operators.pagerank import (
     initial_rank,
-    link_graph_table,
+    page_graph_table,
     rank_edges,
     rank_lines,
     stored_edges,
@@ -37,14 +37,18 @@ def rank_corpus(lines: DataFrame, out_dir: str, updates: int = UPDATES) -> DataF
 
     The steps are those of a batch ranking run: count N over the whole input,
     store the link graph (title rows with the initial rank 1/N and edge rows,
-    from one parse of the dump; see `link_graph_table`) under `out_dir/graph`,
+    from one parse of the dump; see `page_graph_table`) under `out_dir/graph`,
     run the updates on the stored edges and write `title<TAB>rank` lines, rank
     descending then title, to `out_dir/ranking`.
     Nothing outside `out_dir` is written, and an existing path is never
     replaced, so a failed run leaves no partial ranking behind.
     """
-    n_docs = document_count(lines)
-    graph = store(link_graph_table(lines, n_docs), f"{out_dir}/graph", partition_by=["kind"])
+    return rank_pages(page_lines(lines), document_count(lines), out_dir, updates)
+
+
+def rank_pages(pages: DataFrame, n_docs: int, out_dir: str, updates: int = UPDATES) -> DataFrame:
+    """The steps of `rank_corpus` after N is known, from page lines (title, links)."""
+    graph = store(page_graph_table(pages, n_docs), f"{out_dir}/graph", partition_by=["kind"])
     ranking = rank_edges(stored_edges(graph), n_docs, updates=updates, edges_stored=True).result()
     write_ranking_text(ranking, f"{out_dir}/ranking")
     return ranking
@@ -55,9 +59,16 @@ def rank_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def rank_clean_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The ranking after merging re-delivered files by (source_file, line_no)."""
-    lines = merge_corpus_keys(load_corpus(spark, tables_dir))
-    return rank_corpus(lines, output_dir(spark, "rank-clean-corpus", out_dir))
+    """The ranking after merging re-delivered files by (source_file, line_no).
+
+    The merge comes first and keeps one parsed row per key (see
+    `merge_parsed_keys`); it is checkpointed, so counting N and building the
+    graph read it without merging or parsing again.
+    """
+    merged = checkpoint(merge_parsed_keys(load_corpus(spark, tables_dir)))
+    n_docs = int(merged.agg(F.count_if("is_doc").alias("n")).first()["n"])
+    pages = merged.where(F.col("title").isNotNull()).select("source_file", "line_no", "title", "links")
+    return rank_pages(pages, n_docs, output_dir(spark, "rank-clean-corpus", out_dir))
 
 
 def _ranks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,6 +110,12 @@ def candidates(index: ItemIndex, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     else:
         found, count = np.unique(cell, return_counts=True)
     found = found[count >= index.bound[found // bands]]
+    # Repetitive text hits one place of an item many times, which a match does once.
+    inside = np.isin(cell, found)
+    gram = np.concatenate([index.at[place], index.at[place][overlap]])[inside]
+    longest = int(index.at.max()) + 1
+    found, count = np.unique(np.unique(cell[inside] * longest + gram) // longest, return_counts=True)
+    found = found[count >= index.bound[found // bands]]
     return found // bands, (found % bands - 1) * width
 
 

@@ -236,8 +236,9 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     found = stored(near_duplicates(docs, id_col, text_col).where("class is not null"), "near-duplicates")
     row = F.struct("row_id", "row_text")
-    first = found.groupBy("group").agg(F.min(row).alias("kept"), F.count("*").alias("rows")).where("rows > 1")
-    grouped = stored(found.join(first, "group").groupBy("row_id", "row_text").agg(
+    first = stored(found.groupBy("group").agg(F.min(row).alias("kept"), F.count("*").alias("rows")).where("rows > 1"),
+                   "group-heads")
+    grouped = stored(found.join(broadcast_if_small(first, BROADCAST_ROWS), "group").groupBy("row_id", "row_text").agg(
         F.max(row == F.col("kept")).alias("stays"), F.count("*").alias("rows")), "duplicates")
     same_row = F.col("key.row_id").eqNullSafe(F.col("d.row_id")) & (F.col("key.row_text") == F.col("d.row_text"))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
@@ -255,6 +256,9 @@ def joined_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's near-duplicate group (by smallest doc_id) and number of links."""
     docs = load(spark, tables_dir, "documents").select("doc_id", "text")
     found = stored(near_duplicates(docs), "near-duplicates")
-    names = found.where("class is not null").groupBy("group").agg(F.min("row_id").alias("class_id"))
-    return (found.join(names, "group", "left")
+    # Stored on its own, so that a very large group doesn't have to meet in one task of the join.
+    names = stored(found.where("class is not null").groupBy("group")
+                   .agg(F.min("row_id").alias("class_id"), F.count("*").alias("rows")).where("rows > 1")
+                   .select("group", "class_id"), "group-names")
+    return (found.join(broadcast_if_small(names, BROADCAST_ROWS), "group", "left")
             .select(F.col("row_id").alias("doc_id"), F.coalesce("class_id", "row_id").alias("class_id"), "links"))

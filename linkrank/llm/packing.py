@@ -31,7 +31,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SHARD_TOKENS = 1_000_000
 QUERY_TOKENS = 16
 # Chunks of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 K1, B = 1.2, 0.75
 

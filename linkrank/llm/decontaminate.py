@@ -99,9 +99,11 @@ def candidates(index: ItemIndex, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     item = index.item[place]
     diagonal = np.repeat(spot, counts) - index.at[place]
     width = BAND * (1 + int(index.budget.max()) // BAND)
-    band = diagonal // width + 1  # the diagonal may be negative
-    overlap = np.flatnonzero((diagonal % width <= index.budget[item]) & (band > 0))
-    bands = len(data) // width + 3
+    # Near the start of the data diagonals are negative, down to an item's length.
+    before = 1 + max(map(len, index.texts)) // width + 1
+    band = diagonal // width + before
+    overlap = np.flatnonzero(diagonal % width <= index.budget[item])
+    bands = len(data) // width + before + 2
     cell = np.concatenate([item * bands + band, item[overlap] * bands + band[overlap] - 1])
     if len(cell) and len(index.texts) * bands <= 8 * len(cell) + 1_000_000:
         count = np.bincount(cell)
@@ -116,7 +118,7 @@ def candidates(index: ItemIndex, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
     longest = int(index.at.max()) + 1
     found, count = np.unique(np.unique(cell[inside] * longest + gram) // longest, return_counts=True)
     found = found[count >= index.bound[found // bands]]
-    return found // bands, (found % bands - 1) * width
+    return found // bands, (found % bands - before) * width
 
 
 def align(item: bytes, text: bytes, budget: int) -> tuple[int, int, int] | None:

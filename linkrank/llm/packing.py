@@ -173,6 +173,7 @@ def pack(tokens: DataFrame, frequencies: np.ndarray, documents: int, window: int
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 32
         ids, texts, begin, size = [], [], [], 0
+        kinds = [None] + [pa.int64()] * (len(COLUMNS) - 1)
 
         def windows(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal sequence, ids, texts, begin, size
@@ -188,9 +189,11 @@ def pack(tokens: DataFrame, frequencies: np.ndarray, documents: int, window: int
             left = np.flatnonzero(shard.begin < shard.end)
             ids, texts, begin = [ids[i] for i in left], [texts[i] for i in left], [int(shard.begin[i]) for i in left]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], COLUMNS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)], COLUMNS)
 
         for batch in batches:
+            kinds[0] = batch.schema.types[0]
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids.append(doc)
                 texts.append(np.frombuffer(text.as_py(), "<u4"))

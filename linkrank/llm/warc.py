@@ -113,7 +113,10 @@ def parse_record(raw: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
         name, colon, value = line.partition(":")
         if not colon:
             raise Damaged("malformed header field")
-        fields[name.strip().lower()] = value.strip()
+        name = name.strip().lower()
+        if name in fields and name != "warc-concurrent-to":
+            raise Damaged("repeated header field")  # the header of a cut record runs into the next
+        fields[name] = value.strip()
     length = fields.get("content-length", "")
     if not re.fullmatch("[0-9]{1,15}", length):
         raise Damaged("no content length")

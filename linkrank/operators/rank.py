@@ -39,6 +39,7 @@ that identify a graph, and every join and aggregation includes them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -80,10 +81,16 @@ def link_edges(pages: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 @dataclass
 class RankGraph:
-    """A link graph laid out for repeated rank updates."""
+    """A link graph laid out for repeated rank updates.
+
+    `view` is the temporary view of the cached edges that updates read. It
+    lives as long as the graph: dropping a view of a cached table also drops
+    the cache, so the edges are not passed to each statement anew.
+    """
 
     keys: list[str]
     edges: DataFrame
+    view: str
     pages: DataFrame
     partitions: int
     salted: bool
@@ -92,6 +99,7 @@ class RankGraph:
 
     def release(self) -> None:
         """Drops the cached tables once results are materialised."""
+        self.edges.sparkSession.catalog.dropTempView(self.view)
         for df in self.cached:
             df.unpersist()
         self.cached.clear()
@@ -163,7 +171,9 @@ def prepare_graph(
         .repartition(n_parts, *layout)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return RankGraph(keys, laid_out, pages, n_parts, salted, damping, [laid_out, pages])
+    view = f"rank_edges_{uuid.uuid4().hex}"
+    laid_out.createTempView(view)
+    return RankGraph(keys, laid_out, view, pages, n_parts, salted, damping, [laid_out, pages])
 
 
 def initial_ranks(graph: RankGraph, rank: Column | DataFrame, budget: DataFrame | None = None,
@@ -213,7 +223,7 @@ def _ident(name: str) -> str:
 
 
 def _update_sql(graph: RankGraph, tracked: bool) -> str:
-    """One update as a single SQL statement over {edges} and {shares}.
+    """One update as a single SQL statement over the edge view and {shares}.
 
     Spark analyses a statement once, whereas every DataFrame operation is
     analysed on its own against the whole (growing) plan; a statement keeps
@@ -249,7 +259,7 @@ def _update_sql(graph: RankGraph, tracked: bool) -> str:
         f"SELECT {', '.join(result)} FROM ("
         f"SELECT {', '.join(summed)} FROM ("
         f"SELECT /*+ SHUFFLE_HASH(s) */ {', '.join(flows)} "
-        f"FROM {{edges}} e JOIN {{shares}} s ON {' AND '.join(on)}"
+        f"FROM {graph.view} e JOIN {{shares}} s ON {' AND '.join(on)}"
         f") GROUP BY {', '.join([*keys, 'title'])})"
     )
 
@@ -265,9 +275,7 @@ def update(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """
     tracked = "hist" in ranks.columns
     shares = _shares(graph, ranks) if graph.salted else ranks
-    return ranks.sparkSession.sql(
-        _update_sql(graph, tracked), edges=graph.edges, shares=shares
-    )
+    return ranks.sparkSession.sql(_update_sql(graph, tracked), shares=shares)
 
 
 def active_ranks(ranks: DataFrame) -> DataFrame:

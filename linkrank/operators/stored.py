@@ -7,7 +7,7 @@ every other operator here starts from the clean graph it keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.rank import DAMPING, damped, link_edges
@@ -31,16 +31,16 @@ def graph_groups(saved: DataFrame) -> DataFrame:
 
     reason is the first that applies of 'null_links' (some row has null links),
     'bad_rank' (some rank is null, NaN, infinite or negative) and 'conflict'
-    (the rows are not all equal); it is null for a clean page. Exact repeats
-    collapse in a first, map-side combined aggregation, so a page written many
-    times is never gathered row by row.
+    (the rows are not all equal); it is null for a clean page. Rows are equal
+    when the smallest and the largest hash of their values agree, so one
+    map-side combined aggregation does it all and the link lists move once.
     """
-    variants = saved.groupBy(*GRAPH_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    groups = variants.groupBy("run_id", "title").agg(
-        F.sum("copies").cast("bigint").alias("n_rows"),
+    stored_values = F.xxhash64("links", F.size("links"), "rank", "iteration", F.col("iteration").isNull())
+    groups = saved.withColumn("variant", stored_values).groupBy("run_id", "title").agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.max(F.col("links").isNull()).alias("null_links"),
         F.max(_bad_rank()).alias("bad_rank"),
-        F.count(F.lit(1)).alias("variants"),
+        (F.min("variant") != F.max("variant")).alias("conflict"),
         F.first("links").alias("links"),
         F.first("rank").alias("rank"),
         F.first("iteration").alias("iteration"),
@@ -48,7 +48,7 @@ def graph_groups(saved: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("null_links"), "null_links")
         .when(F.col("bad_rank"), "bad_rank")
-        .when(F.col("variants") > 1, "conflict")
+        .when(F.col("conflict"), "conflict")
     )
     return groups.select(
         "run_id", "title", "n_rows", reason.isNull().alias("valid"), reason.alias("reason"),
@@ -132,6 +132,21 @@ def project_ranks(graph: DataFrame) -> DataFrame:
     return graph.select("run_id", "title", "rank")
 
 
+def rank_changes(graph: DataFrame) -> DataFrame:
+    """Each page's rank, and how far it moved since the run before.
+
+    The run before is the one with the highest iteration strictly below this
+    row's that holds the title (of several, the one with the highest run_id).
+    Without one, the prev_ columns and change are null.
+    """
+    earlier = Window.partitionBy("title").orderBy("iteration").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.max(F.struct("iteration", "run_id", "rank")).over(earlier)
+    return graph.select("run_id", "title", "iteration", "rank", before.alias("before")).select(
+        "run_id", "title", "iteration", "rank",
+        F.col("before.run_id").alias("prev_run_id"), F.col("before.iteration").alias("prev_iteration"),
+        F.col("before.rank").alias("prev_rank"), (F.col("rank") - F.col("before.rank")).alias("change"))
+
+
 def graph_stats(graph: DataFrame) -> DataFrame:
     """Per run: pages, active, dangling, links, links_to_pages, self_links,
     max_out_degree and rank_sum."""

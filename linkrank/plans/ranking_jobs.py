@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from linkrank.operators.pagerank import (
     stored_edges,
 )
 from linkrank.operators.rank import (
+    DAMPING,
     UPDATES,
     checkpoint,
     initial_ranks,
@@ -29,10 +33,12 @@ from linkrank.plans.common import load_corpus, load_namespaces, output_dir, stor
 from linkrank.sources.sinks import ranking_lines, write_ranking_text
 
 TOP = 100
+DAMPINGS = (0.5, 0.7, 0.85, 0.95)
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
-def rank_corpus(lines: DataFrame, out_dir: str, updates: int = UPDATES) -> DataFrame:
+def rank_corpus(lines: DataFrame, out_dir: str, updates: int = UPDATES,
+                damping: float = DAMPING) -> DataFrame:
     """Ranks a dump and writes its ranking as text; returns title, rank.
 
     The steps are those of a batch ranking run: count N over the whole input,
@@ -43,13 +49,15 @@ def rank_corpus(lines: DataFrame, out_dir: str, updates: int = UPDATES) -> DataF
     Nothing outside `out_dir` is written, and an existing path is never
     replaced, so a failed run leaves no partial ranking behind.
     """
-    return rank_pages(page_lines(lines), document_count(lines), out_dir, updates)
+    return rank_pages(page_lines(lines), document_count(lines), out_dir, updates, damping)
 
 
-def rank_pages(pages: DataFrame, n_docs: int, out_dir: str, updates: int = UPDATES) -> DataFrame:
+def rank_pages(pages: DataFrame, n_docs: int, out_dir: str, updates: int = UPDATES,
+               damping: float = DAMPING) -> DataFrame:
     """The steps of `rank_corpus` after N is known, from page lines (title, links)."""
     graph = store(page_graph_table(pages, n_docs), f"{out_dir}/graph", partition_by=["kind"])
-    ranking = rank_edges(stored_edges(graph), n_docs, updates=updates, edges_stored=True).result()
+    ranking = rank_edges(stored_edges(graph), n_docs, updates=updates, damping=damping,
+                         edges_stored=True).result()
     write_ranking_text(ranking, f"{out_dir}/ranking")
     return ranking
 
@@ -58,6 +66,23 @@ def rank_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return rank_corpus(load_corpus(spark, tables_dir), output_dir(spark, "rank-corpus", out_dir))
 
 
+def rank_by_damping(lines: DataFrame, dampings: Sequence[float] = DAMPINGS) -> DataFrame:
+    """damping, title, rank: the dump ranked once under each factor, from one parse.
+
+    A factor below 0 or above 1 raises a ValueError.
+    """
+    if not dampings or any(not 0 <= d <= 1 for d in dampings):
+        raise ValueError("damping factors must lie in [0, 1]")
+    n_docs, edges = document_count(lines), checkpoint(link_edges(page_lines(lines)))
+    ranked = [rank_edges(edges, n_docs, damping=d, edges_stored=True).result()
+              .select(F.lit(float(d)).alias("damping"), "title", "rank") for d in dampings]
+    return reduce(DataFrame.unionByName, ranked)
+
+
+def rank_by_damping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rank_by_damping(load_corpus(spark, tables_dir))
+
+
 def rank_clean_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ranking after merging re-delivered files by (source_file, line_no).
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.ordering import ranking_order
 from linkrank.operators import stored as S
 from linkrank.operators.order import number_rows, top_k
-from linkrank.operators.rank import UPDATES, checkpoint, link_edges, rank_graph
+from linkrank.operators.rank import DAMPING, UPDATES, checkpoint, link_edges, rank_graph
 from linkrank.operators.small import broadcast_if_small
 from linkrank.plans.common import load_saved_graph, output_dir, store
 from linkrank.sources.sinks import append_partitions, write_run_rankings_text
@@ -109,11 +109,11 @@ def sort_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def update_runs(graph: DataFrame, updates: int | None = None,
-                budget: DataFrame | None = None) -> DataFrame:
+                budget: DataFrame | None = None, damping: float = DAMPING) -> DataFrame:
     """Applies rank updates to stored runs.
 
     With `updates`, every run gets that many; with `budget` (run_id, budget),
-    each run gets its own number. Returns run_id, title, links, rank and
+    each run gets its own number and as many rounds run as the largest needs. Returns run_id, title, links, rank and
     iteration (stored iteration plus the updates applied) for the pages that
     take part in the updates.
     """
@@ -122,8 +122,11 @@ def update_runs(graph: DataFrame, updates: int | None = None,
         active = active.join(budget.where(F.col("budget") > 0), "run_id", "left_semi")
     edges = link_edges(active, ["run_id"])
     start = active.select("run_id", "title", "rank")
-    count = updates if updates is not None else UPDATES
-    ranks, _ = rank_graph(edges, start, keys=["run_id"], updates=count, budget=budget)
+    if budget is not None:
+        count = budget.agg(F.max("budget").alias("most")).first()["most"] or 0
+    else:
+        count = UPDATES if updates is None else updates
+    ranks, _ = rank_graph(edges, start, keys=["run_id"], updates=count, budget=budget, damping=damping)
     applied = F.lit(count) if budget is None else F.col("budget")
     joined = ranks.select("run_id", "title", "rank").join(
         graph.select("run_id", "title", "links", "iteration"), ["run_id", "title"]
@@ -135,6 +138,11 @@ def update_runs(graph: DataFrame, updates: int | None = None,
     )
 
 
+def run_rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored page's rank next to that of the previous run that holds the page."""
+    return S.rank_changes(_clean(spark, tables_dir))
+
+
 def rank_update_step_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One update of every stored run, stored as a new graph table."""
     stepped = update_runs(_clean(spark, tables_dir), updates=1)

@@ -63,26 +63,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads an input that Spark reads in fewer tasks than it has cores.
-
-    A table stored as one large row group is read by a single task, and every
-    regex that parses its lines would then run on one core. Such an input is
-    dealt round-robin over the default parallelism; round-robin needs no key
-    columns, so the scan still reads only the columns a job uses. Inputs with
-    at least that many splits (any large dump) are returned untouched, so this
-    never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_corpus_table(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_corpus_table(spark: SparkSession, path: str) -> DataFrame:
     """Dump lines from a Parquet table (source_file, line_no, line)."""
-    lines = spark.read.schema(CORPUS_SCHEMA).parquet(path)
-    return spread_small_input(lines) if spread else lines
+    return spark.read.schema(CORPUS_SCHEMA).parquet(path)
 
 
 def read_corpus_text(spark: SparkSession, path: str) -> DataFrame:

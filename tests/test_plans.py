@@ -6,7 +6,7 @@ from conftest import corpus
 
 from linkrank.operators.corpus import page_lines
 from linkrank.operators.pagerank import initial_rank
-from linkrank.operators.rank import initial_ranks, link_edges, prepare_graph, update
+from linkrank.operators.rank import checkpoint, initial_ranks, link_edges, prepare_graph, update
 from linkrank.plans.common import load_corpus
 
 
@@ -35,6 +35,12 @@ def test_an_update_shuffles_only_the_contributions(spark):
         plan = plan_text(update(graph, update(graph, start)))
         assert plan.count("Exchange hashpartitioning(title") == 2
         assert "InMemoryTableScan" in plan
+        # The edges stay cached after an update has run, and the next one reads them there.
+        first = checkpoint(update(graph, start))
+        assert graph.edges.storageLevel.useMemory
+        plan = plan_text(update(graph, first))
+        assert plan.count("Exchange hashpartitioning(title") <= 2
+        assert "marker" in plan.partition("InMemoryTableScan")[2]
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     finally:
         graph.release()

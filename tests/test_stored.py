@@ -12,6 +12,7 @@ from linkrank.operators.stored import (
     contributions,
     drop_missing_targets,
     graph_stats,
+    rank_changes,
     sum_contributions,
     validate_graph,
 )
@@ -134,3 +135,33 @@ def test_graph_stats_profile_each_run(spark):
                         "links_to_pages": 5, "self_links": 0, "max_out_degree": 3,
                         "rank_sum": pytest.approx(2.0)}
     assert stats[2]["self_links"] == 1
+
+
+def test_resuming_beyond_ten_updates_runs_them_all(spark):
+    g = graph_rows(spark, [(1, "A", ["B", "B", "C"], 0.5, 0), (1, "B", ["A"], 0.25, 0), (1, "C", ["B", "A"], 0.25, 0),
+                           (2, "A", ["A"], 0.5, 17)])
+    resumed = {(r["run_id"], r["title"]): r for r in resume_ranking(g, target=20).collect()}
+    straight = {r["title"]: r["rank"] for r in update_runs(g.where("run_id = 1"), updates=20).collect()}
+    assert {t: resumed[1, t]["rank"] for t in "ABC"} == pytest.approx(straight, rel=1e-12)
+    rank = 0.5
+    for _ in range(3):
+        rank = 0.15 + 0.85 * rank
+    assert resumed[2, "A"]["rank"] == pytest.approx(rank, rel=1e-12)
+    assert {r["iteration"] for r in resumed.values()} == {20}
+
+
+def test_cleaning_moves_the_link_lists_once_and_keeps_negative_zero(spark):
+    g = graph_rows(spark, [(1, "A", ["B"], -0.0, 1), (1, "A", ["B"], -0.0, 1), (1, "B", ["A"], 1.0, 1), (1, "B", ["A", "A"], 1.0, 1)])
+    clean = clean_graph(g)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    (row,) = clean.collect()
+    assert row["title"] == "A" and str(row["rank"]) == "-0.0"
+
+
+def test_rank_changes_skip_runs_without_the_page(spark):
+    g = graph_rows(spark, [(1, "A", ["B"], 0.5, 0), (2, "A", [], 0.75, 3), (3, "A", ["B"], 1.0, 3), (4, "A", ["B"], 2.0, 5),
+                           (2, "B", ["A"], 1.0, 3), (4, "B", ["A"], 0.5, 5)])
+    got = {(r["run_id"], r["title"]): (r["prev_run_id"], r["change"]) for r in rank_changes(g).collect()}
+    assert got == {(1, "A"): (None, None), (2, "A"): (1, 0.25), (3, "A"): (1, 0.5), (4, "A"): (3, 1.0),
+                   (2, "B"): (None, None), (4, "B"): (2, -0.5)}

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.namespaces import CATEGORY_NAMESPACE, with_namespace
-from linkrank.functions.ordering import rank_order_key, ranking_order
+from linkrank.functions.ordering import ranking_order
 from linkrank.operators import graph as G
 from linkrank.operators.corpus import document_count, merge_parsed_keys, page_lines
-from linkrank.operators.order import number_rows, top_k
+from linkrank.operators.order import number_rows, top_k, with_ties
 from linkrank.operators.pagerank import (
     initial_rank,
     page_graph_table,
@@ -58,7 +58,7 @@ def rank_pages(pages: DataFrame, n_docs: int, out_dir: str, updates: int = UPDAT
     graph = store(page_graph_table(pages, n_docs), f"{out_dir}/graph", partition_by=["kind"])
     ranking = rank_edges(stored_edges(graph), n_docs, updates=updates, damping=damping,
                          edges_stored=True).result()
-    write_ranking_text(ranking, f"{out_dir}/ranking")
+    write_ranking_text(with_ties(ranking), f"{out_dir}/ranking")
     return ranking
 
 
@@ -102,7 +102,7 @@ def _ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_pages(ranks: DataFrame, k: int = TOP) -> DataFrame:
     """position, title, rank of the k highest-ranked pages."""
-    top = top_k(ranks.select("title", "rank"), k, ranking_order())
+    top = top_k(with_ties(ranks.select("title", "rank")), k, ranking_order())
     return top.select("position", "title", "rank")
 
 
@@ -177,8 +177,8 @@ def rank_fixed_point_job(spark: SparkSession, tables_dir: str, tolerance: float
 
 def namespace_summary(ranks: DataFrame, namespaces: DataFrame) -> DataFrame:
     """Per namespace with ranked pages: ns_id, canonical, pages, rank_sum, top_title."""
-    placed = with_namespace(ranks.select("title", "rank"), namespaces)
-    best = F.min(F.struct((-rank_order_key("rank")).alias("k"), F.col("title").alias("t")))
+    placed = with_ties(with_namespace(ranks.select("title", "rank"), namespaces), ["ns_id"])
+    best = F.min(F.struct((-F.col("tie_rank")).alias("k"), F.col("title").alias("t")))
     summary = placed.groupBy("ns_id").agg(
         F.first("canonical").alias("canonical"),
         F.count(F.lit(1)).cast("bigint").alias("pages"),
@@ -207,7 +207,7 @@ def category_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = with_namespace(_ranks(spark, tables_dir).select("title", "rank"),
                             load_namespaces(spark, tables_dir))
     categories = placed.where(F.col("ns_id") == CATEGORY_NAMESPACE).select("title", "rank")
-    return number_rows(categories, ranking_order()).select("position", "title", "rank")
+    return number_rows(with_ties(categories), ranking_order()).select("position", "title", "rank")
 
 
 def approx_rank_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import ranking_order
 from linkrank.operators import stored as S
-from linkrank.operators.order import number_rows, top_k
+from linkrank.operators.order import number_rows, top_k, with_ties
 from linkrank.operators.rank import DAMPING, UPDATES, checkpoint, link_edges, rank_graph
 from linkrank.operators.small import broadcast_if_small
 from linkrank.plans.common import load_saved_graph, output_dir, store
@@ -94,14 +94,14 @@ def graph_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_k_job(spark: SparkSession, tables_dir: str, k: int = TOP) -> DataFrame:
     """The k highest-ranked titles of every run."""
     ranks = _clean(spark, tables_dir).select("run_id", "title", "rank")
-    top = top_k(ranks, k, ranking_order(), groups=["run_id"])
+    top = top_k(with_ties(ranks, ["run_id"]), k, ranking_order(), groups=["run_id"])
     return top.select("run_id", "position", "title", "rank")
 
 
 def sort_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every run as a numbered ranking, also written as text, one folder per run."""
     ranks = _clean(spark, tables_dir).select("run_id", "title", "rank")
-    numbered = number_rows(ranks, ranking_order(), groups=["run_id"]).select(
+    numbered = number_rows(with_ties(ranks, ["run_id"]), ranking_order(), groups=["run_id"]).select(
         "run_id", "position", "title", "rank"
     )
     write_run_rankings_text(numbered, output_dir(spark, "run-rankings", out_dir))

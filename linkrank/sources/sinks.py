@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.ordering import ranking_order
+from linkrank.functions.ordering import ranking_order, shortest_text
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -62,14 +62,14 @@ def append_partitions(df: DataFrame, path: str, column: str) -> str:
 
 
 def ranking_lines(ranking: DataFrame, rank: str = "rank", title: str = "title") -> DataFrame:
-    """The text form of a ranking row: title<TAB>rank, rank as Spark prints a double."""
-    return F.concat_ws("\t", F.col(title), F.col(rank).cast("string")).alias("value")
+    """The text form of a ranking row: title<TAB>rank, rank as the shortest decimal."""
+    return F.concat_ws("\t", F.col(title), shortest_text(F.col(rank))).alias("value")
 
 
 def write_ranking_text(ranking: DataFrame, path: str) -> str:
     """Writes a ranking as title<TAB>rank lines, rank descending then title, no header.
 
-    The global sort range-partitions the rows, so part files are themselves in
+    `ranking` has the columns title, rank and tie_rank. The global sort range-partitions the rows, so part files are themselves in
     order: reading them by name gives the ranking from first to last line.
     """
     ordered = ranking.orderBy(*ranking_order()).select(ranking_lines(ranking))

@@ -15,10 +15,12 @@ from linkrank.sources.tables import (
     GRAPH_TABLE,
     LISTING_TABLE,
     NAMESPACE_TABLE,
+    REVISION_TABLE,
     read_corpus_table,
     read_graph_table,
     read_listing_table,
     read_namespace_table,
+    read_revision_table,
     table_path,
 )
 
@@ -39,6 +41,10 @@ def load_namespaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_namespace_table(spark, table_path(tables_dir, NAMESPACE_TABLE))
 
 
+def load_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_revision_table(spark, table_path(tables_dir, REVISION_TABLE))
+
+
 def output_dir(spark: SparkSession, purpose: str, out_dir: str | None) -> str:
     """The caller's folder when given, else a fresh one below the work root."""
     return out_dir or new_output_dir(spark, purpose)

@@ -52,10 +52,21 @@ NAMESPACE_SCHEMA = T.StructType(
     ]
 )
 
+# When the revision on each dump line was saved.
+REVISION_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("revision_id", T.LongType()),
+        T.StructField("revised_at", T.TimestampType()),
+    ]
+)
+
 CORPUS_TABLE = "wiki_lines"
 GRAPH_TABLE = "saved_graph"
 LISTING_TABLE = "dump_files"
 NAMESPACE_TABLE = "namespaces"
+REVISION_TABLE = "line_revisions"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -92,6 +103,11 @@ def read_listing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LISTING_SCHEMA).parquet(path)
 
 
+def read_revision_table(spark: SparkSession, path: str) -> DataFrame:
+    """Revision times of dump lines (source_file, line_no, revision_id, revised_at)."""
+    return spark.read.schema(REVISION_SCHEMA).parquet(path)
+
+
 def read_namespace_table(spark: SparkSession, path: str) -> DataFrame:
     """The namespace prefixes (prefix, ns_id, canonical, content)."""
     return spark.read.schema(NAMESPACE_SCHEMA).parquet(path)

@@ -31,6 +31,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # Pages in one archive file. The reader holds a file in memory.
 PAGES_PER_FILE = 5_000
+# Compressed bytes taken at a time: what lies behind a member is copied, so it must stay short.
+READ_BYTES = 16_384
 
 
 def payload_digest(payload: bytes) -> str:
@@ -130,14 +132,18 @@ def parse_record(raw: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
 def record_at(data: bytes, at: int) -> tuple[dict | None, int]:
     """The record (None for an empty member) that begins at `at`, and where it ends; raises Damaged."""
     if data.startswith(GZIP, at):
-        unpacker = zlib.decompressobj(31)
+        unpacker, parts, end = zlib.decompressobj(31), [], at
         try:
-            raw = unpacker.decompress(memoryview(data)[at:])
+            while not unpacker.eof and end < len(data):
+                piece = data[end:end + READ_BYTES]
+                parts.append(unpacker.decompress(piece))
+                end += len(piece)
         except zlib.error as e:
             raise Damaged("broken compression") from e
         if not unpacker.eof:
             raise Damaged("truncated member")
-        end = len(data) - len(unpacker.unused_data)
+        end -= len(unpacker.unused_data)
+        raw = b"".join(parts)
         if not raw:
             return None, end
         fields, block, used = parse_record(raw, 0)

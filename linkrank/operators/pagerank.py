@@ -11,24 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.corpus import document_count, page_lines
+from linkrank.functions.markup import is_document
+from linkrank.operators.corpus import parse_lines
 from linkrank.operators.graph import link_profile, profile_edges
 from linkrank.operators.rank import (
     CHECKPOINT_EVERY,
     DAMPING,
     EDGES_PER_BUCKET,
     UPDATES,
-    link_edges,
+    checkpoint,
     rank_graph,
 )
 
 
 @dataclass
 class Ranking:
-    """Ranks of the active pages after the updates, with the steps in between."""
+    """Ranks of the active pages after the updates."""
 
     ranks: DataFrame
-    history: list[DataFrame]
     n_docs: int
 
     def result(self) -> DataFrame:
@@ -54,7 +54,7 @@ def rank_edges(
     edges_stored: bool = False,
 ) -> Ranking:
     """Ranks a dump's edge table (src, dst, multiplicity) from 1/N."""
-    final, history = rank_graph(
+    final = rank_graph(
         edges,
         initial_rank(n_docs),
         updates=updates,
@@ -64,7 +64,7 @@ def rank_edges(
         keep_history=keep_history,
         edges_stored=edges_stored,
     )
-    return Ranking(final, history, n_docs)
+    return Ranking(final, n_docs)
 
 
 def rank_lines(
@@ -76,21 +76,32 @@ def rank_lines(
     checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> Ranking:
     """Ranks the pages of dump lines (source_file, line_no, line)."""
-    n_docs = document_count(lines)
-    edges = link_edges(page_lines(lines))
-    return rank_edges(edges, n_docs, updates, damping, keep_history, edges_per_bucket,
-                      checkpoint_every)
+    profile, n_docs = counted_profile(lines)
+    return rank_edges(profile_edges(profile), n_docs, updates, damping, keep_history, edges_per_bucket,
+                      checkpoint_every, edges_stored=True)
 
 
-def page_graph_table(pages: DataFrame, n_docs: int) -> DataFrame:
-    """The stored form of a dump's link graph, from one pass over its page lines.
+def counted_profile(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The stored link profile of a dump and N, from one pass over its text.
+
+    Untitled documents take part as lines without a title or links, so that
+    the profile's line counts add up to N, and are then left out.
+    """
+    parsed = parse_lines(lines.where(is_document("line"))).select(
+        "title", F.when(F.col("title").isNotNull(), F.col("links")).otherwise(F.array().cast("array<string>")).alias("links"))
+    profile = checkpoint(link_profile(parsed))
+    n_docs = profile.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n")).first()["n"]
+    return profile.where("title is not null"), n_docs
+
+
+def page_graph_table(profile: DataFrame, n_docs: int) -> DataFrame:
+    """The stored form of a dump's link graph, from its link profile.
 
     One table of two kinds of rows: kind 'title' holds every distinct title
     with n_lines, links (its out-degree) and rank = 1/N; kind 'edge' holds
     every distinct (title, dst) link with links = its multiplicity. Written
     partitioned by kind, each half reads back without touching the other.
     """
-    profile = link_profile(pages)
     is_title = F.col("n_lines") > 0
     return profile.select(
         "title", "dst", "n_lines", "links",

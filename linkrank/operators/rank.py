@@ -200,22 +200,17 @@ def initial_ranks(graph: RankGraph, rank: Column | DataFrame, budget: DataFrame
     )
 
 
-def _shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """The ranks as the right side of a salted edge join.
+def shares(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """The ranks as they join the edges: by src, and by bucket in a salted graph.
 
-    Every page's row is repeated for each of its buckets and sent to the
-    partition of that (page, bucket). Unsalted, the ranks are already
-    partitioned by title and join as they are.
+    In a salted graph every page's row is repeated for each of its buckets and
+    sent to the partition of that (page, bucket). Otherwise the ranks are
+    already partitioned by title and stay where they are.
     """
-    keys = graph.keys
-    exploded = ranks.select(
-        *keys,
-        F.col("title").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("bucket"),
-        "rank", "out_degree", "fanout", "remaining",
-        *(["hist"] if "hist" in ranks.columns else []),
-    )
-    return exploded.repartition(graph.partitions, *keys, "src", "bucket")
+    if not graph.salted:
+        return ranks.withColumnRenamed("title", "src")
+    spread = ranks.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)))
+    return spread.withColumnRenamed("title", "src").repartition(graph.partitions, *graph.keys, "src", "bucket")
 
 
 def _ident(name: str) -> str:
@@ -274,8 +269,8 @@ def update(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     reuses the code Spark generated for the first one.
     """
     tracked = "hist" in ranks.columns
-    shares = _shares(graph, ranks) if graph.salted else ranks
-    return ranks.sparkSession.sql(_update_sql(graph, tracked), shares=shares)
+    sent = shares(graph, ranks) if graph.salted else ranks
+    return ranks.sparkSession.sql(_update_sql(graph, tracked), shares=sent)
 
 
 def active_ranks(ranks: DataFrame) -> DataFrame:
@@ -297,13 +292,12 @@ def run_updates(
     updates: int = UPDATES,
     checkpoint_every: int = CHECKPOINT_EVERY,
     keep_history: bool = False,
-) -> tuple[DataFrame, list[DataFrame]]:
+) -> DataFrame:
     """Runs `updates` synchronous updates from `ranks`.
 
-    Returns the final ranks and, with `keep_history`, the ranks after every
-    update. The history rides along as one array of ranks per page, so it
-    costs no extra checkpoints: step i is a projection (rank = entry i + 1,
-    prev_rank = entry i) of the final ranks, which are always checkpointed.
+    With `keep_history` the final ranks have a column `hist`: each page's first
+    rank and those after every update. It rides along, so it costs no extra
+    checkpoints.
     """
     if updates < 0:
         raise ValueError("updates must not be negative")
@@ -312,20 +306,7 @@ def run_updates(
         current = update(graph, current)
         if step == updates or step % checkpoint_every == 0:
             current = checkpoint(current)
-    final = active_ranks(current)
-    if not keep_history:
-        return final, []
-    keys = graph.keys
-    history = [
-        final.select(
-            *keys, "title",
-            F.element_at("hist", step + 1).alias("rank"),
-            F.element_at("hist", step).alias("prev_rank"),
-            "out_degree", "fanout",
-        )
-        for step in range(1, updates + 1)
-    ]
-    return final.drop("hist"), history
+    return active_ranks(current)
 
 
 def rank_graph(
@@ -339,18 +320,18 @@ def rank_graph(
     checkpoint_every: int = CHECKPOINT_EVERY,
     keep_history: bool = False,
     edges_stored: bool = False,
-) -> tuple[DataFrame, list[DataFrame]]:
+) -> DataFrame:
     """Prepares `edges`, runs the updates and releases the cached edges.
 
-    Returns (final ranks, history); both hold keys, title, rank, prev_rank,
-    out_degree, fanout and remaining, for the active pages only.
+    Returns keys, title, rank, prev_rank, out_degree, fanout and remaining (and
+    `hist`, see `run_updates`) of the active pages.
     """
     graph = prepare_graph(edges, keys, edges_per_bucket=edges_per_bucket, damping=damping,
                           edges_stored=edges_stored)
     try:
         start = initial_ranks(graph, rank, budget, updates)
         if updates == 0:
-            return active_ranks(checkpoint(start)), []
+            return active_ranks(checkpoint(start))
         return run_updates(graph, start, updates, checkpoint_every, keep_history)
     finally:
         graph.release()

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from linkrank.functions.namespaces import CATEGORY_NAMESPACE, with_namespace
 from linkrank.functions.ordering import ranking_order
 from linkrank.operators import graph as G
-from linkrank.operators.corpus import document_count, merge_parsed_keys, page_lines
+from linkrank.operators.corpus import merge_parsed_keys
 from linkrank.operators.order import number_rows, top_k, with_ties
 from linkrank.operators.pagerank import (
+    counted_profile,
     initial_rank,
     page_graph_table,
     rank_edges,
@@ -25,7 +26,6 @@ from linkrank.operators.rank import (
     UPDATES,
     checkpoint,
     initial_ranks,
-    link_edges,
     prepare_graph,
     run_to_fixed_point,
 )
@@ -41,21 +41,25 @@ def rank_corpus(lines: DataFrame, out_dir: str, updates: int = UPDATES,
                 damping: float = DAMPING) -> DataFrame:
     """Ranks a dump and writes its ranking as text; returns title, rank.
 
-    The steps are those of a batch ranking run: count N over the whole input,
-    store the link graph (title rows with the initial rank 1/N and edge rows,
-    from one parse of the dump; see `page_graph_table`) under `out_dir/graph`,
+    The steps are those of a batch ranking run: count N and parse the links in
+    one pass over the dump, store the link graph (title rows with the initial
+    rank 1/N and edge rows; see `page_graph_table`) under `out_dir/graph`,
     run the updates on the stored edges and write `title<TAB>rank` lines, rank
     descending then title, to `out_dir/ranking`.
     Nothing outside `out_dir` is written, and an existing path is never
     replaced, so a failed run leaves no partial ranking behind.
     """
-    return rank_pages(page_lines(lines), document_count(lines), out_dir, updates, damping)
+    return _rank_profile(*counted_profile(lines), out_dir, updates, damping)
 
 
 def rank_pages(pages: DataFrame, n_docs: int, out_dir: str, updates: int = UPDATES,
                damping: float = DAMPING) -> DataFrame:
     """The steps of `rank_corpus` after N is known, from page lines (title, links)."""
-    graph = store(page_graph_table(pages, n_docs), f"{out_dir}/graph", partition_by=["kind"])
+    return _rank_profile(G.link_profile(pages), n_docs, out_dir, updates, damping)
+
+
+def _rank_profile(profile: DataFrame, n_docs: int, out_dir: str, updates: int, damping: float) -> DataFrame:
+    graph = store(page_graph_table(profile, n_docs), f"{out_dir}/graph", partition_by=["kind"])
     ranking = rank_edges(stored_edges(graph), n_docs, updates=updates, damping=damping,
                          edges_stored=True).result()
     write_ranking_text(with_ties(ranking), f"{out_dir}/ranking")
@@ -73,7 +77,8 @@ def rank_by_damping(lines: DataFrame, dampings: Sequence[float] = DAMPINGS) -> D
     """
     if not dampings or any(not 0 <= d <= 1 for d in dampings):
         raise ValueError("damping factors must lie in [0, 1]")
-    n_docs, edges = document_count(lines), checkpoint(link_edges(page_lines(lines)))
+    profile, n_docs = counted_profile(lines)
+    edges = G.profile_edges(profile)
     ranked = [rank_edges(edges, n_docs, damping=d, edges_stored=True).result()
               .select(F.lit(float(d)).alias("damping"), "title", "rank") for d in dampings]
     return reduce(DataFrame.unionByName, ranked)
@@ -120,9 +125,9 @@ def page_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ranked page: rank, out_degree, in_links and the lines titled with it."""
     lines = load_corpus(spark, tables_dir)
     # One parse: the materialised profile feeds both the ranking and the report.
-    profile = checkpoint(G.link_profile(page_lines(lines)))
+    profile, n_docs = counted_profile(lines)
     titles, edges = G.profile_titles(profile), G.profile_edges(profile)
-    ranks = rank_edges(edges, document_count(lines), edges_stored=True).ranks
+    ranks = rank_edges(edges, n_docs, edges_stored=True).ranks
     arriving = G.target_table(edges).select(F.col("target").alias("title"), "in_links")
     counts = titles.select("title", "n_lines")
     report = ranks.select("title", "rank", "out_degree").join(arriving, "title", "left").join(
@@ -134,38 +139,36 @@ def page_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rank_steps(lines: DataFrame) -> DataFrame:
+    """title, iteration, rank, prev_rank: each page after each update, unnested from one stored table."""
+    ranks = rank_lines(lines, keep_history=True).ranks
+    steps = F.zip_with(F.slice("hist", 2, UPDATES), F.slice("hist", 1, UPDATES),
+                       lambda new, old: F.struct(new.alias("rank"), old.alias("prev_rank")))
+    return ranks.select("title", F.posexplode(steps).alias("step", "ranks")).select(
+        "title", (F.col("step") + 1).alias("iteration"), "ranks.*")
+
+
 def rank_trajectory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's rank after each of the ten updates."""
-    history = rank_lines(load_corpus(spark, tables_dir), keep_history=True).history
-    steps = [
-        h.select("title", F.lit(i).alias("iteration"), "rank") for i, h in enumerate(history, 1)
-    ]
-    return _union_all(steps)
+    return rank_steps(load_corpus(spark, tables_dir)).select("title", "iteration", "rank")
 
 
 def rank_convergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per update: total rank, summed and largest absolute change since the last."""
-    history = rank_lines(load_corpus(spark, tables_dir), keep_history=True).history
-    steps = []
-    for i, h in enumerate(history, 1):
-        change = F.abs(F.col("rank") - F.col("prev_rank"))
-        steps.append(
-            h.agg(
-                F.lit(i).alias("iteration"),
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total"),
-                F.coalesce(F.sum(change), F.lit(0.0)).alias("l1_change"),
-                F.coalesce(F.max(change), F.lit(0.0)).alias("max_change"),
-            )
-        )
-    return _union_all(steps)
+    change = F.abs(F.col("rank") - F.col("prev_rank"))
+    found = rank_steps(load_corpus(spark, tables_dir)).groupBy("iteration").agg(
+        F.sum("rank").alias("total"), F.sum(change).alias("l1_change"), F.max(change).alias("max_change"))
+    # A dump without ranked pages still has its ten updates.
+    every = spark.range(1, UPDATES + 1).select(F.col("id").cast("int").alias("iteration"))
+    return every.join(F.broadcast(found), "iteration", "left").fillna(0.0)
 
 
 def rank_fixed_point_job(spark: SparkSession, tables_dir: str, tolerance: float = 1e-10,
                          max_updates: int = 1000) -> DataFrame:
     """Ranks at the fixed point of the update, with the number of updates applied."""
     lines = load_corpus(spark, tables_dir)
-    n_docs = document_count(lines)
-    graph = prepare_graph(link_edges(page_lines(lines)))
+    profile, n_docs = counted_profile(lines)
+    graph = prepare_graph(G.profile_edges(profile), edges_stored=True)
     try:
         start = initial_ranks(graph, initial_rank(n_docs))
         ranks, applied = run_to_fixed_point(graph, start, tolerance, max_updates)
@@ -229,11 +232,3 @@ def quantile_rows(df: DataFrame, column: str, name: str, accuracy: int = 10000)
         F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("i") + 1).alias("quantile"),
         name,
     )
-
-
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-

@@ -71,7 +71,7 @@ def yearly_rankings(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     sizes = broadcast_if_small(checkpoint(standing.groupBy("year").agg(F.count("*").alias("n"))), YEARS)
     active = standing.where(F.size("links") > 0)
     start = active.join(sizes, "year").select("year", "title", (F.lit(1.0) / F.col("n")).alias("rank"))
-    ranks, _ = rank_graph(link_edges(active, ["year"]), start, keys=["year"])
+    ranks = rank_graph(link_edges(active, ["year"]), start, keys=["year"])
     return ranks.select("year", "title", "rank")
 
 

@@ -126,7 +126,7 @@ def update_runs(graph: DataFrame, updates: int | None = None,
         count = budget.agg(F.max("budget").alias("most")).first()["most"] or 0
     else:
         count = UPDATES if updates is None else updates
-    ranks, _ = rank_graph(edges, start, keys=["run_id"], updates=count, budget=budget, damping=damping)
+    ranks = rank_graph(edges, start, keys=["run_id"], updates=count, budget=budget, damping=damping)
     applied = F.lit(count) if budget is None else F.col("budget")
     joined = ranks.select("run_id", "title", "rank").join(
         graph.select("run_id", "title", "links", "iteration"), ["run_id", "title"]

@@ -221,7 +221,7 @@ def incremental_rerank(lines: DataFrame, out_dir: str, updates: int = UPDATES) -
                 "title", F.coalesce("_previous", fresh).alias("rank")
             )
             done = previous.agg(F.max("updates")).first()[0] or 0
-            ranks, _ = rank_graph(edges, start, updates=updates)
+            ranks = rank_graph(edges, start, updates=updates)
             result = ranks.select("title", "rank").withColumn("updates", F.lit(done + updates))
         write_version(result.withColumn("updates", F.col("updates").cast("int")),
                       ranking_table, batch_id)

@@ -157,7 +157,7 @@ def test_stopping_and_resuming_equals_running_through(spark):
         df.select(F.regexp_extract("line", "<title>(.+?)</title>", 1).alias("title"),
                   F.regexp_extract_all("line", F.lit(r"\[\[(.+?)\]\]"), 1).alias("links"))
     )
-    resumed, _ = rank_graph(edges, first, updates=6)
+    resumed = rank_graph(edges, first, updates=6)
     got = ranks_of(resumed)
     for t in through:
         assert got[t] == pytest.approx(through[t], rel=1e-12)

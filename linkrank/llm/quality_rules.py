@@ -28,9 +28,12 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 # Measures and the least spread assumed for each, so that a group in which
-# nearly all values agree does not reject small differences.
-MEASURES = {"word_length": 1.0, "symbol_share": 0.05, "repeated_share": 0.05, "duplicate_share": 0.1}
-# Distance from the quartiles, in spreads, at which a value counts as foreign.
+# nearly all values agree does not reject small differences. Most prose has no
+# symbols at all, while table debris begins at a few in a hundred letters.
+MEASURES = {"word_length": 1.0, "symbol_share": 0.005, "repeated_share": 0.05, "duplicate_share": 0.1}
+# Quantiles between which a group's usual values lie; up to a fifth of it may be junk.
+USUAL = (0.2, 0.8)
+# Distance from the usual values, in spreads, at which a value counts as foreign.
 REACH = 4.0
 # Groups with fewer documents borrow wider limits.
 MIN_GROUP = 200
@@ -140,7 +143,7 @@ def group_limits(stats: DataFrame) -> DataFrame:
     merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
 
     def limits(name: str, spread: float) -> list[Column]:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in USUAL)
         reach = F.greatest(high - low, F.lit(spread)) * REACH
         return [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
 

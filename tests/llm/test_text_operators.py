@@ -158,6 +158,16 @@ def test_foreign_symbols_fail_the_limits_of_the_group(spark):
     assert [r["doc_id"] for r in quality_rules.apply_rules(docs).where("not kept").collect()] == [300]
 
 
+def test_table_debris_fails_and_symbols_usual_in_a_group_stay(spark):
+    # Made up for the test: prose, prose with bars between cells, and notes in which marks are common.
+    marked = lambda i, every: " ".join(w + " |" * (k % every == 0) for k, w in enumerate(prose(i, 90).split()))
+    rows = [(i, prose(i, 90), "en", "s") for i in range(270)] + [(i, marked(i, 3), "en", "s") for i in range(270, 300)]
+    rows += [(i, marked(i, 3 + i % 9) if i % 2 else prose(i, 90), "en", "notes") for i in range(300, 600)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")
+    dropped = {r["doc_id"] for r in quality_rules.apply_rules(docs).where("not kept").collect()}
+    assert dropped == set(range(270, 300))
+
+
 def test_quality_model_separates_held_out_texts(spark, empty):
     texts = [prose(i, 60 + i) if i % 2 else prose(i, 60 + i).replace(" ", "!! ").upper() for i in range(240)]
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate([*texts, None, "", "é" * 100_000])], DOCS)

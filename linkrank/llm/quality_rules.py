@@ -3,8 +3,8 @@
 Each document gets a few measures of its words and lines. For every language
 and source, quantile sketches summarise how these measures are spread there,
 and a document is kept when none of its measures lies far outside the spread
-of its own group. Sketches merge, so a group that is too small for limits of
-its own borrows those of its language, or of the whole corpus.
+of its own group. Sketches merge, so the limits of a small group lean on those
+of its language, and a rare language's on those of the whole corpus.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ MEASURES = {"word_length": 1.0, "symbol_share": 0.005, "repeated_share": 0.05, "
 USUAL = (0.2, 0.8)
 # Distance from the usual values, in spreads, at which a value counts as foreign.
 REACH = 4.0
-# Groups with fewer documents borrow wider limits.
+# Groups with fewer documents lean on wider limits, the more the smaller they are.
 MIN_GROUP = 200
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -135,6 +135,8 @@ def group_limits(stats: DataFrame) -> DataFrame:
     """Limits (lang, source, <measure>_low, <measure>_high) for every group in `stats`.
 
     One sketch a measure and group, built next to the data and merged upwards.
+    The weight of a group's own limits grows steadily with its rows, so that no
+    single document more or less changes the verdict on the others by itself.
     """
     sketched = stats.groupBy("lang", "source").agg(
         F.count("*").alias("rows"),
@@ -151,13 +153,20 @@ def group_limits(stats: DataFrame) -> DataFrame:
     own = sketched.select("lang", "source", "rows", bounds.alias("own"))
     by_lang = (sketched.groupBy("lang").agg(F.sum("rows").alias("lang_rows"), *merged)
                .select(F.col("lang").alias("of_lang"), "lang_rows", bounds.alias("wider")))
-    overall = sketched.agg(*merged).select(bounds.alias("widest"))  # one row
+    # One row, or none for an empty corpus, whose sketches have no quantiles.
+    overall = (sketched.agg(F.sum("rows").alias("all_rows"), *merged).where("all_rows > 0")
+               .select(bounds.alias("widest")))
+
+    def blended(name: str) -> Column:
+        weight = lambda rows: F.least(F.col(rows) / MIN_GROUP, F.lit(1.0))
+        mix = lambda rows, near, far: near * weight(rows) + far * (1 - weight(rows))
+        return mix("rows", F.col(f"own.{name}"), mix("lang_rows", F.col(f"wider.{name}"), F.col(f"widest.{name}"))).alias(name)
+
     return (
         own.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
         .join(F.broadcast(overall))
-        .select("lang", "source", F.when(F.col("rows") >= MIN_GROUP, F.col("own"))
-                .when(F.col("lang_rows") >= MIN_GROUP, F.col("wider")).otherwise(F.col("widest")).alias("limits"))
-        .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "limits.*")
+        .select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
+                *[blended(f"{name}_{side}") for name in MEASURES for side in ("low", "high")])
     )
 
 

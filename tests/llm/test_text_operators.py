@@ -168,6 +168,18 @@ def test_table_debris_fails_and_symbols_usual_in_a_group_stay(spark):
     assert dropped == set(range(270, 300))
 
 
+def test_limits_move_little_with_one_more_document(spark):
+    def high(rows: int) -> float:
+        small = spark.range(rows).select(F.lit("small").alias("source"), F.lit(9).alias("letters"))
+        stats = small.union(spark.range(2000).select(F.lit("large"), F.lit(4))).select(
+            F.lit("en").alias("lang"), "source", F.lit(100).alias("n_words"), (F.col("letters") * 100).alias("word_chars"),
+            *[F.lit(0).alias(c) for c in quality_rules.STATS[2:]])
+        return quality_rules.group_limits(stats).where("of_source = 'small'").first()["word_length_high"]
+
+    few, below, above, many = map(high, (2, 199, 200, 20_000))
+    assert few < below <= above <= many and above - below < 0.05
+
+
 def test_quality_model_separates_held_out_texts(spark, empty):
     texts = [prose(i, 60 + i) if i % 2 else prose(i, 60 + i).replace(" ", "!! ").upper() for i in range(240)]
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate([*texts, None, "", "é" * 100_000])], DOCS)

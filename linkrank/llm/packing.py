@@ -1,7 +1,9 @@
 """Packing of documents into fixed token windows, related texts together.
 
-Documents are tokenised once and stored. Every task then packs its part of the
-table shard by shard: it builds a BM25 inverted index over the shard's texts,
+Documents are tokenised once and stored, then sorted over the whole corpus by
+their most telling tokens, so that texts on one subject become neighbours
+wherever they were stored. Every task packs its part of that order shard by
+shard: it builds a BM25 inverted index over the shard's texts,
 takes the longest unused text as a seed, and fills the seed's window with the
 unused texts that score highest for the seed's most telling tokens. The last
 text is cut where the window is full and its rest stays in the pool, so only
@@ -30,6 +32,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Tokens that one inverted index covers, and tokens of a seed that are looked up.
 SHARD_TOKENS = 1_000_000
 QUERY_TOKENS = 16
+# Most telling tokens that say where a text is sorted.
+SUBJECT_TOKENS = 3
 # Chunks of text whose ids a worker remembers.
 REMEMBERED = 250_000
 
@@ -106,6 +110,30 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
     return out
 
 
+def gather_related(tokens: DataFrame, frequencies: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """(doc_id, ids) in ranges sorted by each text's most telling tokens, the strongest first.
+
+    Tokens of a single document lead to no other and don't count. A hash of the
+    id comes last in the order, so a common subject spreads over several tasks.
+    """
+    shared = tokens.sparkSession.sparkContext.broadcast(np.where(frequencies > 1, idf, 0))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            subjects = []
+            for ids in batch.column(1):
+                token, times = np.unique(np.frombuffer(ids.as_py(), "<u4"), return_counts=True)
+                weight = shared.value[token] * times / (times + K1)
+                # Big-endian bytes sort like the numbers.
+                subjects.append(token[np.argsort(-weight, kind="stable")[:SUBJECT_TOKENS]].astype(">u4").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(subjects, pa.binary())], ["doc_id", "ids", "subject"])
+
+    id_type = tokens.schema["doc_id"].dataType.simpleString()
+    order = ["subject", F.xxhash64("doc_id")]
+    return (tokens.select("doc_id", "ids").mapInArrow(describe, f"doc_id {id_type}, ids binary, subject binary")
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids"))
+
+
 class Shard:
     """Texts of one shard, their BM25 index, and what is still unused of each."""
 
@@ -165,7 +193,7 @@ def pack(tokens: DataFrame, frequencies: np.ndarray, documents: int, window: int
     Each piece says where it lies in its document (start, length) and in its
     sequence (sequence_id, offset), with the CRC-32 of its ids. Rows that
     repeat a document are packed like any others. No window crosses two
-    tasks, so nothing is shuffled; sequence ids count up within each task.
+    tasks; sequence ids count up within each task.
     """
     idf = np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
     shared = tokens.sparkSession.sparkContext.broadcast(idf)
@@ -205,7 +233,7 @@ def pack(tokens: DataFrame, frequencies: np.ndarray, documents: int, window: int
             yield from windows(last=True)
 
     id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(
+    return gather_related(tokens, frequencies, idf).mapInArrow(
         fill, f"doc_id {id_type}, " + ", ".join(f"{c} bigint" for c in COLUMNS[1:]))
 
 

@@ -73,6 +73,18 @@ def test_damaged_archives_lose_only_the_damaged_records(packed):
     assert sum(r["length"] for r in rows) == len(data)
 
 
+def test_related_texts_meet_wherever_they_are_stored(spark):
+    # Twelve subjects in turn, so that one index never covers two texts on the same subject by itself.
+    rng = np.random.default_rng(5)
+    text = lambda i: np.concatenate([np.repeat([100 + i % 12, 200 + i % 12, 300 + i % 12], [30, 20, 10]), rng.integers(400, 900, 40)])
+    texts = [text(i).astype("<u4") for i in range(240)]
+    tokens = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(texts)], "doc_id int, ids binary").coalesce(1)
+    rows = packing.pack(tokens, packing.document_frequencies(tokens), len(texts), window=400, shard_tokens=1000).toPandas()
+    assert rows["length"].sum() == sum(map(len, texts))
+    subjects = (rows["doc_id"] % 12).groupby(rows["sequence_id"]).nunique()
+    assert subjects.mean() < 2
+
+
 def test_packed_pieces_cover_every_token_once(spark):
     from tokenizers import Tokenizer
 

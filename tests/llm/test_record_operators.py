@@ -155,6 +155,10 @@ def test_secrets_are_added_and_plain_texts_left_alone(spark):
         base, added = ([tuple(s) for s in found[i][c]] for c in ("base", "added"))
         assert base == plain_spans(text)
         assert [text[a:b] for _, a, b in added] == (re.findall('"(.*)"', text) if i % 3 == 0 else [])
+    # A made-up token of three dotted parts is covered whole.
+    dotted = ".".join(hexes(n) for n in (40, 300, 90))
+    text = f"some words token={dotted} and more"
+    assert personal_data.redact(text, personal_data.added_spans(text, [], model)) == "some words token=<secret> and more"
     assert personal_data.redact("a b@c.de f", [("email", 2, 8)]) == "a <email> f"
     assert personal_data.train_spans(docs.limit(0)) is None
     assert personal_data.find_personal_data(docs.limit(0), None).count() == 0

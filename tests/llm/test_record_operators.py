@@ -155,6 +155,10 @@ def test_secrets_are_added_and_plain_texts_left_alone(spark):
         base, added = ([tuple(s) for s in found[i][c]] for c in ("base", "added"))
         assert base == plain_spans(text)
         assert [text[a:b] for _, a, b in added] == (re.findall('"(.*)"', text) if i % 3 == 0 else [])
+    # Made-up national phone and identity numbers.
+    for number in ("030 1234567", "212-555-0147", "078-05-1120"):
+        text = f"some words phone {number} and more"
+        assert [text[a:b] for _, a, b in personal_data.added_spans(text, [], model)] == [number]
     # A made-up token of three dotted parts is covered whole.
     dotted = ".".join(hexes(n) for n in (40, 300, 90))
     text = f"some words token={dotted} and more"

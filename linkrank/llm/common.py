@@ -84,3 +84,29 @@ def worker_cache(name: str, build: Callable[[], object]) -> object:
     if not hasattr(kept, name):
         setattr(kept, name, build())
     return getattr(kept, name)
+
+
+class RecentlyUsed(dict):
+    """Values by key, of which a worker keeps those asked for lately.
+
+    `prepare` makes sure that all of some keys are there. Once more than
+    `limit` keys are held, it sets them aside; those asked for again return,
+    and the others go the next time.
+    """
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self.limit, self.aside = limit, {}
+
+    def prepare(self, keys: Iterable, build: Callable[[list], Iterable]) -> None:
+        if len(self) > self.limit:
+            self.aside = dict(self)
+            self.clear()
+        missing = []
+        for key in set(keys).difference(self):
+            if key in self.aside:
+                self[key] = self.aside[key]
+            else:
+                missing.append(key)
+        if missing:
+            self.update(zip(missing, build(missing), strict=True))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from linkrank.llm.common import STEP_BYTES, small_steps
 
 # Bytes of text in one block; a longer single text is a block of its own.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 12_000_000
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], text_col: str,

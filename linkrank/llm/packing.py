@@ -14,8 +14,10 @@ from the whole corpus.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.common import load, small_steps, stored, text_column, worker_cache
+from linkrank.llm.common import RecentlyUsed, load, small_steps, stored, text_column, worker_cache
 
 WINDOW = 2048
 END_ID = 1
@@ -35,7 +37,9 @@ QUERY_TOKENS = 16
 # Most telling tokens that say where a text is sorted.
 SUBJECT_TOKENS = 3
 # Chunks of text whose ids a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 300_000
+# A full stop or comma between a plain letter and a space is a token of its own.
+CLOSING = re.compile(r"(?<=[a-z])([.,])(?= |$)")
 
 K1, B = 1.2, 0.75
 
@@ -45,7 +49,8 @@ class ChunkTokenizer:
 
     This tokenizer ignores white space and no token spans it, so a text's ids
     are those of its chunks in a row. Lower-casing first is part of the
-    tokenizer's own rules and makes more chunks alike.
+    tokenizer's own rules and makes more chunks alike. Texts that may hold a
+    special token are encoded as they are, since those are matched by case.
     """
 
     def __init__(self, path: str):
@@ -53,25 +58,22 @@ class ChunkTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {"": b""}
+        self.special = [t.content[:2].lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known = RecentlyUsed(REMEMBERED)
+
+    def plain(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
         # The tokenizer lower-cases letter by letter: a final capital sigma is no special case.
-        chunks = [t.replace("Σ", "σ").lower().replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = {c for text in chunks for c in text if c not in known}
-        # A full stop or comma after a plain letter is a token of its own.
-        ends = {c for c in new if c[-1] in ".," and c[-2:-1].isascii() and c[-2:-1].isalpha()}
-        plain = list({c for c in new - ends} | {c[:-1] for c in ends if c[:-1] not in known} | {".", ","} - known.keys())
-        for chunk, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False), strict=True):
-            known[chunk] = np.array(found.ids, "<u4").tobytes()
-        for chunk in ends:
-            known[chunk] = known[chunk[:-1]] + known[chunk[-1]]
-        return [b"".join(map(known.__getitem__, text)) for text in chunks]
+        lower = [t.replace("Σ", "σ").lower().replace("\n", " ") for t in texts]
+        whole = [any(s in t for s in self.special) for t in lower]
+        chunks = [[] if w else CLOSING.sub(r" \1", t).split(" ") for t, w in zip(lower, whole, strict=True)]
+        self.known.prepare(chain.from_iterable(chunks), self.plain)
+        return [self.plain([t])[0] if w else b"".join(map(self.known.__getitem__, c))
+                for t, w, c in zip(texts, whole, chunks, strict=True)]
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:

@@ -89,12 +89,11 @@ def test_packed_pieces_cover_every_token_once(spark):
     from tokenizers import Tokenizer
 
     rng = random.Random(3)
-    texts = [" ".join(rng.choice(["The", "cat,", "sat.", "don't", "ΑΣ", "é", "İ!", "<|endoftext|>", "a,,", "x\ty", "7.5."])
+    texts = [" ".join(rng.choice(["The", "cat,", "sat.", "don't", "ΑΣ", "é", "İ!", "<|endoftext|>", "x<|ENDOFTEXT|>y", "a,,", "x\ty", "7.5."])
                       for _ in range(rng.randrange(900))) for _ in range(60)] + ["", None, "word " * 9000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id int, text string, length int")
     rows = packing.pack_documents(docs).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID], "<u4")
         at = 0

@@ -37,7 +37,7 @@ QUERY_TOKENS = 16
 # Most telling tokens that say where a text is sorted.
 SUBJECT_TOKENS = 3
 # Chunks of text whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 # A full stop or comma between a plain letter and a space is a token of its own.
 CLOSING = re.compile(r"(?<=[a-z])([.,])(?= |$)")
 

@@ -93,6 +93,24 @@ def read_corpus_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_corpus_xml(spark: SparkSession, path: str) -> DataFrame:
+    """Pages of published XML dumps, in the corpus schema with one page as one line.
+
+    A page is the text from `<page>` to the next `</page>`, over as many text
+    lines as it takes; each line break in it becomes a space. The opening tag
+    separates records, so a large file (plain or bzip2) is read by many tasks,
+    and a page cut off at the end of an incomplete file is left out. The markup
+    is not parsed: pages may be malformed XML.
+    """
+    records = spark.read.option("lineSep", "<page>").text(path).where(F.contains("value", F.lit("</page>")))
+    page = F.concat(F.lit("<page>"), F.substring_index("value", "</page>", 1), F.lit("</page>"))
+    return records.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.regexp_replace(page, r"\r\n|\r|\n", " ").alias("line"),
+    )
+
+
 def read_graph_table(spark: SparkSession, path: str) -> DataFrame:
     """Stored graph runs (run_id, title, links, rank, iteration), rows as stored."""
     return spark.read.schema(GRAPH_SCHEMA).parquet(path)

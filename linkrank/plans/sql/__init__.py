@@ -13,5 +13,6 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL, for every .sql file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Query name -> DuckDB SQL, for every .sql file in this folder and queries that return part of one."""
+    sql = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return sql | {"rank_in_stages": f"SELECT run_id, title, rank FROM ({sql['ten_rank_updates']})"}

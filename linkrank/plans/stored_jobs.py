@@ -12,10 +12,20 @@ from pyspark.sql import functions as F
 from linkrank.functions.ordering import ranking_order
 from linkrank.operators import stored as S
 from linkrank.operators.order import number_rows, top_k, with_ties
-from linkrank.operators.rank import DAMPING, UPDATES, checkpoint, link_edges, rank_graph
+from linkrank.operators.rank import (
+    DAMPING,
+    UPDATES,
+    checkpoint,
+    initial_ranks,
+    link_edges,
+    prepare_graph,
+    rank_graph,
+    run_updates,
+)
 from linkrank.operators.small import broadcast_if_small
 from linkrank.plans.common import load_saved_graph, output_dir, store
 from linkrank.sources.sinks import append_partitions, write_run_rankings_text
+from linkrank.sources.stored_layout import open_rank_graph, ranks_so_far, write_rank_graph
 from linkrank.sources.tables import GRAPH_SCHEMA
 
 TOP = 100
@@ -178,3 +188,28 @@ def resume_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Stopped runs finished to ten updates, stored as a new graph table."""
     finished = resume_ranking(_clean(spark, tables_dir))
     return write_graph(finished, output_dir(spark, "graph-resumed", out_dir))
+
+
+def rank_in_stages(graph: DataFrame, out_dir: str, stages: tuple[int, ...] = (UPDATES // 2, UPDATES - UPDATES // 2)) -> DataFrame:
+    """run_id, title, rank of stored runs after the updates of all `stages`.
+
+    The link graph is laid out once and stored below `out_dir`. Every stage
+    opens it, goes on from the ranks that the stage before left there, and
+    stores its own, so each may run in a session of its own, at any later time.
+    """
+    active = S.active_pages(graph)
+    laid_out = prepare_graph(link_edges(active, ["run_id"]), ["run_id"])
+    write_rank_graph(laid_out, f"{out_dir}/graph")
+    laid_out.release()
+    ranks = active.select("run_id", "title", "rank")
+    for number, updates in enumerate(stages, 1):
+        opened = open_rank_graph(graph.sparkSession, f"{out_dir}/graph")
+        start = initial_ranks(opened, ranks, updates=updates)
+        ranks = ranks_so_far(opened, run_updates(opened, start, updates), f"{out_dir}/ranks-{number}")
+        opened.release()
+    return ranks
+
+
+def rank_in_stages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten updates of every stored run in two stages, over edges that are stored by page."""
+    return rank_in_stages(_clean(spark, tables_dir), output_dir(spark, "rank-stages", out_dir))

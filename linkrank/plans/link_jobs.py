@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.operators.corpus import document_count
-from linkrank.operators.graph import profile_edges, profile_titles
+from linkrank.operators.graph import profile_edges, profile_titles, target_table
 from linkrank.operators.order import with_ties
 from linkrank.operators.pagerank import counted_profile, rank_edges
 from linkrank.operators.reach import click_distances, strong_components
 from linkrank.operators.resolve import resolved_edges
+from linkrank.operators.suggest import suggest_pages
 from linkrank.operators.topics import largest_categories, topic_ranks
 from linkrank.plans.common import load_corpus, output_dir
 from linkrank.sources.sinks import write_ranking_text
@@ -45,3 +47,12 @@ def rank_resolved_links(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def rank_resolved_links_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return rank_resolved_links(load_corpus(spark, tables_dir), output_dir(spark, "rank-resolved", out_dir))
+
+
+def red_link_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each link target that is no page, the page that was probably meant."""
+    profile, _ = counted_profile(load_corpus(spark, tables_dir))
+    used = target_table(profile_edges(profile)).select("target", F.col("in_links").alias("occurrences"))
+    titles = profile_titles(profile).select("title")
+    pages = titles.join(used.withColumnRenamed("target", "title"), "title", "left").fillna(0, "occurrences")
+    return suggest_pages(used.join(titles.withColumnRenamed("title", "target"), "target", "left_anti"), pages)

@@ -33,12 +33,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.blocks import BLOCK_BYTES, packed, packed_sorted, text_blocks, unpacked, unpacked_sorted
+from linkrank.llm.blocks import packed, packed_sorted, text_blocks, unpacked, unpacked_sorted
 from linkrank.llm.common import load, stored, text_column
 from linkrank.llm.words import BASE, LOWER, find_words, mixed, raw_bytes
 
 # How many tokens of evidence the next shorter context is worth, for contexts of one word, two words, ...
 STRENGTHS = (500.0, 10.0)
+# Bytes of text in one block: its part of the automaton takes some 30 times as much memory.
+BLOCK_BYTES = 8_000_000
+# Hashes of longer n-grams have so many bits more than it takes to number all tokens of the
+# corpus. One n-gram in 2**28 then shares its count with another one, whatever the size.
+SPARE_BITS = 28
 # N-grams that one task of the count sums up at a time.
 RANGE_KEYS = 2_000_000
 # Tokens of a text that one lane of the walk covers.
@@ -84,20 +89,21 @@ class Block:
     learned: np.ndarray
     tokens: np.ndarray
     words: np.ndarray
+    bits: int
 
     @classmethod
-    def of(cls, row: dict) -> Block:
-        return cls(unpacked(row["sizes"], np.int64), unpacked(row["learned"], bool),
-                   unpacked(row["tokens"], np.uint32).astype(np.int64), unpacked_sorted(row["words"]))
+    def of(cls, row: dict, all_tokens: int) -> Block:
+        return cls(unpacked(row["sizes"], np.int64), unpacked(row["learned"], bool), unpacked(row["tokens"], np.int32),
+                   unpacked_sorted(row["words"]), min(63, all_tokens.bit_length() + SPARE_BITS))
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For lengths 1 to `order`: where n-grams end, and their hashes (63 bits)."""
+        """For lengths 1 to `order`: where n-grams end, and their hashes (`bits` bits; 63 for single words)."""
         place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
         word = self.words[self.tokens]
         key = word
         for length in range(1, order + 1):
             at = np.flatnonzero(place >= length - 1)
-            yield at, key[at] >> np.uint64(1)
+            yield at, key[at] >> np.uint64(1 if length == 1 else 64 - self.bits)
             key = np.concatenate([key[:1], mixed(key[:-1] * BASE + word[1:])])
 
 
@@ -111,13 +117,12 @@ def corpus_counts(blocks: DataFrame, order: int, keys: int, range_keys: int) ->
     hashes are divided into.
     """
     parts = max(1, -(-keys // range_keys))
-    borders = np.array([(i << 63) // parts for i in range(1, parts)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                block = Block.of(row)
+                block = Block.of(row, keys)
                 unlearned = np.repeat(~block.learned, block.sizes).astype(np.uint64)
                 for length, (at, key) in enumerate(block.ngrams(order), 1):
                     # The lowest bit tells learned from other occurrences, so one plain sort groups both.
@@ -126,6 +131,8 @@ def corpus_counts(blocks: DataFrame, order: int, keys: int, range_keys: int) ->
                     first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
                     times = np.add.reduceat(1 - (both & np.uint64(1)).astype(np.int64), first) if len(first) else first
                     key = key[first]
+                    bits = 63 if length == 1 else block.bits
+                    borders = np.array([(i << bits) // parts for i in range(1, parts)], np.uint64)
                     cuts = [0, *np.searchsorted(key, borders), len(key)]
                     rows = [(row["block"], length, part, packed_sorted(key[a:b]), packed(times[a:b].astype(np.uint32)))
                             for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
@@ -163,7 +170,7 @@ class BackoffAutomaton:
         end = np.searchsorted(block.words, END)
         # State 0 is the empty context; then come known words, known pairs, ...
         goes_on = (self.count > 0) & (np.arange(self.size) != end) & (self.order > 1)
-        state = np.where(goes_on, np.cumsum(goes_on), 0)
+        state = np.where(goes_on, np.cumsum(goes_on), 0).astype(np.int32)
         states = int(state.max(initial=0)) + 1
         fail, seen = [np.zeros(states, np.int64)], [np.zeros(1), self.count[np.flatnonzero(state)]]
         strength = [np.ones(1), np.full(states - 1, strengths[0] if strengths else 0.0)]
@@ -181,8 +188,8 @@ class BackoffAutomaton:
             p = (times + s * chance[place]) / (held[place - 1] + s)
             known = times > 0
             is_state = known & (word != end) & (length < self.order)
-            number = np.where(is_state, states - 1 + np.cumsum(is_state), 0)
-            arcs.append(here[place - 1][known] * self.size + word[known])
+            number = np.where(is_state, states - 1 + np.cumsum(is_state), 0).astype(np.int32)
+            arcs.append(here[place - 1][known].astype(np.int64) * self.size + word[known])
             weights.append(np.log10(p[known]))
             targets.append(np.where(is_state, number, here[place])[known])
             fail.append(here[place][is_state])
@@ -268,7 +275,7 @@ def score_texts(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_c
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         row = group.slice(0, 1)
-        block = Block.of(row.select(["sizes", "learned", "tokens", "words"]).to_pylist()[0])
+        block = Block.of(row.select(["sizes", "learned", "tokens", "words"]).to_pylist()[0], all_tokens)
         by_length = [[] for _ in range(order)]
         for answer in answers.sort_by([("length", "ascending"), ("part", "ascending")]).to_pylist():
             by_length[answer["length"] - 1].append(unpacked(answer["counts"], np.int64))

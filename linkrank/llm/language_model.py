@@ -40,12 +40,12 @@ from linkrank.llm.words import BASE, LOWER, find_words, mixed, raw_bytes
 # How many tokens of evidence the next shorter context is worth, for contexts of one word, two words, ...
 STRENGTHS = (500.0, 10.0)
 # Bytes of text in one block: its part of the automaton takes some 30 times as much memory.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 5_000_000
 # Hashes of longer n-grams have so many bits more than it takes to number all tokens of the
 # corpus. One n-gram in 2**28 then shares its count with another one, whatever the size.
 SPARE_BITS = 28
 # N-grams that one task of the count sums up at a time.
-RANGE_KEYS = 2_000_000
+RANGE_KEYS = 1_000_000
 # Tokens of a text that one lane of the walk covers.
 LANE_TOKENS = 512
 

@@ -7,6 +7,7 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,31 @@ def test_leaks_are_found_within_the_edit_budget_and_clean_texts_stay(spark, empt
     assert decontaminate.drop_leaked(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_every_place_of_every_item_is_found(spark):
+    short, middle, long_ = "zx 9", prose(21, 8), prose(22, 400)
+    typo = middle[:20] + "#" + middle[21:]
+    filler = [prose(30 + i, 12) for i in range(6)]
+    text = " ".join([middle, filler[0], typo, middle, short, filler[1], long_, filler[2], long_[:900] + "##" + long_[902:], middle, typo,
+                     "azx 9", short])
+    items = [(1, short), (2, middle), (3, long_), (4, "-" * 300)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = spark.createDataFrame([(0, text), (1, "-" * 1000), (2, short)], "doc_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"], r["start"], r["length"], r["edits"]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    want = {(0, i, m.start(), len(t), 0) for i, t in items[1:3] for m in re.finditer(re.escape(t), text)}
+    want |= {(0, 2, m.start(), len(typo), 1) for m in re.finditer(re.escape(typo), text)}
+    want |= {(0, 3, text.index(long_[:900] + "##"), len(long_), 2), (0, 1, text.index(" zx 9") + 1, 4, 0), (0, 1, len(text) - 4, 4, 0), (2, 1, 0, 4, 0)}
+    assert found == want | {(1, 4, k * 300, 300, 0) for k in range(3)}
+    # Too short to tell a leak from ordinary words.
+    assert [r["doc_id"] for r in decontaminate.drop_leaked(docs, benchmark).collect()] == [2]
+
+
+def test_repetitive_texts_are_searched_in_bounded_steps():
+    index = decontaminate.build_index([(1, "-" * 300), (2, prose(5, 30))])
+    found = decontaminate.search(index, pa.array(["-" * 200_000, "- " * 1000 + prose(5, 30)]))
+    assert len([f for f in found if f[0] == 0]) == 200_000 // 300
+    assert [f for f in found if f[0] == 1] == [(1, 2, 2000, 2000 + len(prose(5, 30)), 0)]
+
+
 def test_text_counts_equal_plain_python(spark, empty):
     texts = ["a b c a b c", "x\nx\n\n \nx", "#é|é <b>\x0b$", None, "", " ", "one two", "w " * 5000, prose(5, 80)]
     docs = table(spark, texts).drop("n_lines")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.centrality import page_centrality
 from linkrank.operators.corpus import document_count
 from linkrank.operators.graph import profile_edges, profile_titles, target_table
+from linkrank.operators.neighbours import link_triangles, page_cores
 from linkrank.operators.order import with_ties
 from linkrank.operators.pagerank import counted_profile, rank_edges
 from linkrank.operators.reach import click_distances, strong_components
@@ -56,3 +58,21 @@ def red_link_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     titles = profile_titles(profile).select("title")
     pages = titles.join(used.withColumnRenamed("target", "title"), "title", "left").fillna(0, "occurrences")
     return suggest_pages(used.join(titles.withColumnRenamed("title", "target"), "target", "left_anti"), pages)
+
+
+def link_triangles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the neighbours of each page are linked among themselves."""
+    profile, _ = counted_profile(load_corpus(spark, tables_dir))
+    return link_triangles(profile_edges(profile))
+
+
+def page_cores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each page lies in the densely linked core of the wiki."""
+    profile, _ = counted_profile(load_corpus(spark, tables_dir))
+    return page_cores(profile_edges(profile))
+
+
+def page_centrality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pages lead to each page, and in how few clicks."""
+    profile, _ = counted_profile(load_corpus(spark, tables_dir))
+    return page_centrality(profile_titles(profile), profile_edges(profile))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
+from itertools import filterfalse
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -103,7 +104,7 @@ class RecentlyUsed(dict):
             self.aside = dict(self)
             self.clear()
         missing = []
-        for key in set(keys).difference(self):
+        for key in set(filterfalse(self.__contains__, keys)):
             if key in self.aside:
                 self[key] = self.aside[key]
             else:

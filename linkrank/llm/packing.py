@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from struct import pack as pack_struct
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.common import RecentlyUsed, load, small_steps, stored, text_column, worker_cache
+from linkrank.llm.words import raw_bytes
 
 WINDOW = 2048
 END_ID = 1
@@ -63,7 +65,7 @@ class ChunkTokenizer:
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        return [pack_struct(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -96,12 +98,14 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4")) > 0
-                if len(found) > len(total):
-                    total = np.concatenate([total, np.zeros(len(found) - len(total), np.int64)])
-                total[:len(found)] += found
+        for step in small_steps(batches, "ids"):
+            data, offsets = raw_bytes(step.column(0))
+            owner = np.repeat(np.arange(step.num_rows, dtype=np.uint64), np.diff(offsets) // 4)
+            # One sort brings repeats of a token in a text together.
+            pairs = np.sort(owner << np.uint64(32) | data.view("<u4"))
+            found = np.bincount(pairs[np.diff(pairs, prepend=~pairs[:1]) != 0].astype(np.uint32), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "docs"])
 

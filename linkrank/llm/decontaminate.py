@@ -28,7 +28,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.llm.common import load, small_steps, text_column
 from linkrank.llm.words import LOWER, SPACE, raw_bytes

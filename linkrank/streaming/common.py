@@ -2,7 +2,9 @@
 
 Stored results are versioned: after micro-batch b a job writes its table to
 `<table>/v=<b>-<attempt>` (b zero-padded) and the newest complete version (one
-with Spark's success marker) is the current table. A batch that is replayed
+with Spark's success marker) is the current table. Jobs whose results add up
+store only what each batch adds, and sum the versions when they are read, so a
+batch costs as much as its own rows. A batch that is replayed
 after a failure keeps the version it completed before, or writes a fresh
 attempt when none completed, so results are exactly-once together with the
 stream's checkpoint. Nothing is ever deleted or overwritten: an attempt that
@@ -84,12 +86,12 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return versions[max(versions)] if versions else None
 
 
-def read_versions(spark: SparkSession, table: str, schema: StructType, upto: int) -> DataFrame:
-    """The rows of every complete version of `table` up to batch `upto`, together.
+def read_versions(spark: SparkSession, table: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """The rows of every complete version of `table` (up to batch `upto`), together.
 
     For tables that hold one batch's rows per version (appended input).
     """
-    paths = [p for b, p in sorted(complete_versions(spark, table).items()) if b <= upto]
+    paths = [p for b, p in sorted(complete_versions(spark, table).items()) if upto is None or b <= upto]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -103,6 +105,19 @@ def read_latest(spark: SparkSession, table: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def sum_batches(stream: DataFrame, out_dir: str, schema: str,
+                summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`summary` of every batch of `stream`, together; each batch is stored once, on its own.
+
+    No state is kept between batches: whoever reads the rows adds up those of
+    equal keys. `schema` describes what `summary` returns.
+    """
+    table = f"{out_dir}/batches"
+    run_until_caught_up(stream, f"{out_dir}/checkpoint", "append",
+                        lambda batch, batch_id: write_version(summary(batch), table, batch_id))
+    return read_versions(stream.sparkSession, table, StructType.fromDDL(schema))
+
+
 def run_until_caught_up(stream: DataFrame, checkpoint: str, output_mode: str,
                         on_batch: Callable[[DataFrame, int], None]) -> None:
     """Processes everything that has landed, in micro-batches, then stops.
@@ -122,16 +137,3 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, output_mode: str,
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
 
-
-def upsert(current: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """`current` with the rows of `changed` replacing those of equal keys."""
-    if current is None:
-        return changed
-    replaced = changed.select(*[changed[k].alias(f"_new_{k}") for k in keys])
-    same_key = None
-    for k in keys:
-        cond = current[k].eqNullSafe(replaced[f"_new_{k}"])
-        same_key = cond if same_key is None else same_key & cond
-    kept = current.join(replaced, same_key, "left_anti")
-    return kept.unionByName(changed)
-

@@ -22,34 +22,14 @@ from linkrank.streaming.common import (
     read_latest,
     read_versions,
     run_until_caught_up,
+    sum_batches,
     table_stream,
-    upsert,
     write_version,
 )
 
 COUNT_SCHEMA = T.StructType([T.StructField("n_docs", T.LongType())])
-EDGE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("title", T.StringType()),
-        T.StructField("dst", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("multiplicity", T.LongType()),
-    ]
-)
-PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("target", T.StringType()),
-        T.StructField("src", T.StringType()),
-        T.StructField("occurrences", T.LongType()),
-    ]
-)
-IN_DEGREE_SCHEMA = T.StructType(
-    [
-        T.StructField("target", T.StringType()),
-        T.StructField("in_links", T.LongType()),
-        T.StructField("linking_pages", T.LongType()),
-    ]
-)
+EDGE_COLUMNS = "title string, dst string, lines bigint, multiplicity bigint"
+PAIR_COLUMNS = "target string, src string, occurrences bigint"
 RANKING_SCHEMA = T.StructType(
     [T.StructField("title", T.StringType()), T.StructField("rank", T.DoubleType())]
 )
@@ -77,90 +57,50 @@ def stream_count_documents(lines: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def _edge_rows(lines: DataFrame) -> DataFrame:
-    """Per titled line: one (title, null) row counting the line and one
-    (title, target) row per link occurrence."""
-    pages = lines.select(title_of("line").alias("title"), links_of("line").alias("links"))
-    pages = pages.where(F.col("title").isNotNull())
-    line_rows = pages.select("title", F.lit(None).cast("string").alias("dst"),
-                             F.lit(1).alias("line"))
-    link_rows = pages.select("title", F.explode_outer("links").alias("dst"), F.lit(0).alias("line"))
-    return line_rows.unionByName(link_rows.where(F.col("dst").isNotNull()))
+def _edge_counts(lines: DataFrame) -> DataFrame:
+    """Per title and target the link occurrences, and per title a row without target that counts its lines."""
+    targets = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(links_of("line"), F.array().cast("array<string>")))
+    rows = lines.select(title_of("line").alias("title"), F.explode(targets).alias("dst")).where("title is not null")
+    return rows.groupBy("title", "dst").agg(
+        F.count_if(F.col("dst").isNull()).alias("lines"), F.count("dst").alias("multiplicity"))
 
 
 def stream_build_link_graph(lines: DataFrame, out_dir: str) -> DataFrame:
     """Keeps the merged link graph current; returns title, links, n_lines.
 
-    The streaming state and the stored table are keyed by (title, target) with
-    the target's multiplicity, plus one row per title counting its lines, so a
-    title with very many lines or links spreads over many keys. Each batch
-    upserts the keys it changed; the adjacency arrays are assembled on read.
+    Each batch stores its own (title, target) counts, so a title with very many
+    lines or links spreads over many rows. The adjacency arrays are assembled
+    on read.
     """
-    spark = lines.sparkSession
-    counted = _edge_rows(lines).groupBy("title", "dst").agg(
-        F.sum("line").cast("bigint").alias("lines"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-    )
-    table = f"{out_dir}/edges"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "title", "dst", "lines",
-            F.when(F.col("dst").isNotNull(), F.col("rows")).otherwise(0).cast("bigint").alias(
-                "multiplicity"
-            ),
-        )
-        current = read_latest(spark, table, EDGE_STATE_SCHEMA) if batch_id > 0 else None
-        write_version(upsert(current, changed, ["title", "dst"]), table, batch_id)
+    return assemble_graph(sum_batches(lines, out_dir, EDGE_COLUMNS, _edge_counts))
 
-    run_until_caught_up(counted, f"{out_dir}/checkpoint", "update", merge)
-    return assemble_graph(read_latest(spark, table, EDGE_STATE_SCHEMA))
 
-
-def assemble_graph(edge_state: DataFrame) -> DataFrame:
-    """title, links (sorted, repeats kept), n_lines from the (title, target) table."""
+def assemble_graph(edge_counts: DataFrame) -> DataFrame:
+    """title, links (sorted, repeats kept), n_lines from (title, target) counts, which may repeat."""
     repeated = F.when(
         F.col("dst").isNotNull(), F.array_repeat("dst", F.col("multiplicity").cast("int"))
     ).otherwise(F.array().cast("array<string>"))
-    graph = edge_state.groupBy("title").agg(
+    return edge_counts.groupBy("title").agg(
         F.array_sort(F.flatten(F.collect_list(repeated))).alias("links"),
         F.sum("lines").cast("bigint").alias("n_lines"),
     )
-    return graph
+
+
+def _link_pairs(lines: DataFrame) -> DataFrame:
+    """Link occurrences per target and linking page."""
+    rows = lines.select(title_of("line").alias("src"), F.explode(links_of("line")).alias("target"))
+    return rows.where("src is not null").groupBy("target", "src").agg(F.count("*").alias("occurrences"))
 
 
 def stream_in_degrees(lines: DataFrame, out_dir: str) -> DataFrame:
     """Keeps per-target link counts current; returns target, in_links, linking_pages.
 
-    The stream aggregates per (target, source page); after each batch the
-    counts of the targets that batch touched are recomputed from the stored
-    pairs and upserted.
+    Each batch stores its own counts per (target, source page). They are summed
+    by pair first, so a page that links again in a later batch counts once.
     """
-    spark = lines.sparkSession
-    pages = lines.select(title_of("line").alias("src"), links_of("line").alias("links"))
-    occurrences = pages.select("src", F.explode_outer("links").alias("target")).where(
-        F.col("src").isNotNull() & F.col("target").isNotNull()
-    )
-    pairs = occurrences.groupBy("target", "src").agg(
-        F.count(F.lit(1)).cast("bigint").alias("occurrences")
-    )
-    pair_table = f"{out_dir}/pairs"
-    count_table = f"{out_dir}/in_degrees"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, pair_table, PAIR_SCHEMA) if batch_id > 0 else None
-        write_version(upsert(current, batch, ["target", "src"]), pair_table, batch_id)
-        pairs_now = read_latest(spark, pair_table, PAIR_SCHEMA)
-        touched = batch.select("target").distinct()
-        recounted = pairs_now.join(touched, "target", "left_semi").groupBy("target").agg(
-            F.sum("occurrences").cast("bigint").alias("in_links"),
-            F.count(F.lit(1)).cast("bigint").alias("linking_pages"),
-        )
-        counts = read_latest(spark, count_table, IN_DEGREE_SCHEMA) if batch_id > 0 else None
-        write_version(upsert(counts, recounted, ["target"]), count_table, batch_id)
-
-    run_until_caught_up(pairs, f"{out_dir}/checkpoint", "update", merge)
-    return read_latest(spark, count_table, IN_DEGREE_SCHEMA)
+    pairs = sum_batches(lines, out_dir, PAIR_COLUMNS, _link_pairs)
+    return pairs.groupBy("target", "src").agg(F.sum("occurrences").alias("occurrences")).groupBy("target").agg(
+        F.sum("occurrences").alias("in_links"), F.count("*").alias("linking_pages"))
 
 
 def _landed_lines(spark: SparkSession, corpus_table: str, upto: int) -> DataFrame:

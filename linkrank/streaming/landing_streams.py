@@ -4,26 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkrank.plans.common import output_dir
 from linkrank.sources.tables import LISTING_SCHEMA, LISTING_TABLE
-from linkrank.streaming.common import (
-    read_latest,
-    run_until_caught_up,
-    table_stream,
-    upsert,
-    write_version,
-)
-
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("listings", T.LongType()),
-        T.StructField("files", T.LongType()),
-        T.StructField("declared_lines", T.LongType()),
-    ]
-)
+from linkrank.streaming.common import sum_batches, table_stream
+
+FILE_COLUMNS = "window_start timestamp, source_file string, listings bigint, declared_lines bigint"
+HOURLY_COLUMNS = "window_start timestamp, listings bigint, files bigint, declared_lines bigint"
 # How late a listing may arrive and still count in its hour.
 LATENESS = "6 hours"
 
@@ -34,34 +21,32 @@ def listing_stream(spark: SparkSession, landing_dir: str,
     return table_stream(spark, landing_dir, LISTING_TABLE, LISTING_SCHEMA, max_files_per_trigger)
 
 
-def _hourly(listings: DataFrame) -> DataFrame:
-    """Per UTC hour of landed_at: listings, distinct files and declared lines.
+def _by_file(listings: DataFrame) -> DataFrame:
+    """Listings and declared lines per UTC hour of landed_at and file."""
+    return listings.groupBy(F.window("landed_at", "1 hour"), "source_file").agg(
+        F.count("*").alias("listings"), F.sum("line_count").cast("bigint").alias("declared_lines"),
+    ).select(F.col("window.start").alias("window_start"), "source_file", "listings", "declared_lines")
 
-    The distinct files of an hour are kept as a set in the aggregation state,
-    which holds one hour's file names at most.
-    """
-    return listings.groupBy(F.window("landed_at", "1 hour")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("listings"),
-        F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
-        F.coalesce(F.sum("line_count"), F.lit(0)).cast("bigint").alias("declared_lines"),
-    ).select(F.col("window.start").alias("window_start"), "listings", "files", "declared_lines")
+
+def _by_hour(files: DataFrame) -> DataFrame:
+    """Hourly totals of rows that `_by_file` gives, each file of an hour counted once."""
+    return (
+        files.groupBy("window_start", "source_file")
+        .agg(F.sum("listings").alias("listings"), F.sum("declared_lines").alias("declared_lines"))
+        .groupBy("window_start").agg(
+            F.sum("listings").alias("listings"), F.count("source_file").alias("files"),
+            F.coalesce(F.sum("declared_lines"), F.lit(0)).cast("bigint").alias("declared_lines"))
+    )
 
 
 def stream_files_per_hour(listings: DataFrame, out_dir: str) -> DataFrame:
     """Hourly landing volume that late listings keep revising.
 
-    There is no lateness limit: every listing counts in its hour, and each
-    batch upserts the hours it changed.
+    There is no lateness limit: every listing counts in its hour. Each batch
+    stores its own counts by hour and file, so an hour with a bulk delivery
+    spreads over many rows.
     """
-    spark = listings.sparkSession
-    table = f"{out_dir}/hours"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, table, HOURLY_SCHEMA) if batch_id > 0 else None
-        write_version(upsert(current, batch, ["window_start"]), table, batch_id)
-
-    run_until_caught_up(_hourly(listings), f"{out_dir}/checkpoint", "update", merge)
-    return read_latest(spark, table, HOURLY_SCHEMA)
+    return _by_hour(sum_batches(listings, out_dir, FILE_COLUMNS, _by_file))
 
 
 def stream_landings_watermarked(listings: DataFrame, out_dir: str,
@@ -71,20 +56,11 @@ def stream_landings_watermarked(listings: DataFrame, out_dir: str,
     An hour is final once the stream has seen a listing `lateness` past its
     end; listings that arrive later than that are dropped. As everywhere in
     Spark, a micro-batch drops rows behind the watermark of the batch before
-    it, so a listing counts if it was in time when its batch began. Only
-    final hours are stored, appended one version per batch.
+    it, so a listing counts if it was in time when its batch began. The state
+    is kept by hour and file. All files of an hour become final in the same
+    batch, which stores the hour's totals.
     """
-    spark = listings.sparkSession
-    table = f"{out_dir}/hours"
-    hourly = _hourly(listings.withWatermark("landed_at", lateness))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, table, HOURLY_SCHEMA) if batch_id > 0 else None
-        merged = batch if current is None else current.unionByName(batch)
-        write_version(merged, table, batch_id)
-
-    run_until_caught_up(hourly, f"{out_dir}/checkpoint", "append", append)
-    return read_latest(spark, table, HOURLY_SCHEMA)
+    return sum_batches(_by_file(listings.withWatermark("landed_at", lateness)), out_dir, HOURLY_COLUMNS, _by_hour)
 
 
 def stream_files_per_hour_job(spark: SparkSession, tables_dir: str,

@@ -7,10 +7,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from conftest import corpus
 from linkrank.operators.corpus import count_documents, page_lines
 from linkrank.operators.graph import build_link_graph, in_degrees
 from linkrank.operators.pagerank import rank_lines
 from linkrank.sources.tables import CORPUS_SCHEMA, LISTING_SCHEMA
+from linkrank.streaming.common import complete_versions
 from linkrank.streaming.corpus_streams import (
     corpus_stream,
     incremental_rerank,
@@ -70,6 +72,20 @@ def test_graph_and_in_degrees_equal_the_batch_results(spark, data_dir, tmp_path)
     assert {r["target"]: (r["in_links"], r["linking_pages"]) for r in degrees.collect()} == want_d
 
 
+def test_a_batch_stores_only_its_own_counts_and_restarts_add_nothing(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    page = "<title>{}</title><text>{}</text>"
+    land(corpus(spark, [page.format("A", "[[B]] [[B]] [[C]]"), page.format("D", "[[B]]")]), landing, "wiki_lines", 0)
+    stream_in_degrees(corpus_stream(spark, landing, 1), out)
+    land(corpus(spark, [page.format("A", "[[B]]"), page.format("A", ""), "[[B]]", None]), landing, "wiki_lines", 1)
+    for _ in range(2):
+        got = stream_in_degrees(corpus_stream(spark, landing, 1), out)
+        assert {tuple(r) for r in got.collect()} == {("B", 4, 2), ("C", 1, 1)}
+    versions = complete_versions(spark, f"{out}/batches")
+    assert len(versions) == 2
+    assert [tuple(r) for r in spark.read.parquet(versions[1]).collect()] == [("B", "A", 1)]
+
+
 def test_streamed_ranking_equals_ranking_everything_received(spark, data_dir, tmp_path):
     lines = source_lines(spark, data_dir)
     landing = str(tmp_path / "landing")

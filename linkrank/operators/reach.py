@@ -1,35 +1,49 @@
 """Which pages lead to which: values spread along links, click distances, components.
 
 Everything here builds on `spread`, which passes values along links until they
-settle. Only pages whose value changed send it on, and each round is
-checkpointed, so a round moves the frontier and not the whole graph. The
-number of rounds is the length of the longest shortest path.
+settle. Links are dealt over partitions by the page they leave once and stay
+there. In each round only pages whose value changed send it on. The number of
+rounds is the length of the longest shortest path.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.rank import checkpoint
 
 
+def in_place(links: DataFrame) -> DataFrame:
+    """`links` partitioned by src and cached, so that joins on src don't move them; unpersist it after use."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def arrivals(state: DataFrame, links: DataFrame, passed: Callable[[Column], Column]) -> DataFrame:
+    """(title, arrived): the smallest value that changed pages of `state` send to each title."""
+    # Senders are few, so they are hashed and the links are neither sorted nor moved.
+    senders = state.where("changed").select(F.col("title").alias("src"), "value").hint("shuffle_hash")
+    return links.join(senders, "src").groupBy(F.col("dst").alias("title")).agg(
+        F.min(passed(F.col("value"))).alias("arrived"))
+
+
 def spread(values: DataFrame, links: DataFrame, passed: Callable[[Column], Column] = lambda v: v) -> DataFrame:
     """(title, value) with the smallest value that reaches each page along `links` (src, dst).
 
     `values` holds every page once, with its own value or null. A page sends
     `passed(value)` over its links; links to other titles lead nowhere.
     """
+    links = in_place(links.select("src", "dst"))
     state = checkpoint(values.select("title", "value", F.col("value").isNotNull().alias("changed")))
     while not state.where("changed").isEmpty():
-        senders = state.where("changed").select(F.col("title").alias("src"), "value")
-        arrived = links.join(senders, "src").groupBy(F.col("dst").alias("title")).agg(
-            F.min(passed(F.col("value"))).alias("arrived"))
         lower = F.col("arrived").isNotNull() & (F.col("value").isNull() | (F.col("arrived") < F.col("value")))
-        state = checkpoint(state.join(arrived, "title", "left").select(
+        state = checkpoint(state.join(arrivals(state, links, passed), "title", "left").select(
             "title", F.when(lower, F.col("arrived")).otherwise(F.col("value")).alias("value"), lower.alias("changed")))
+    links.unpersist()
     return state.select("title", "value")
 
 

@@ -29,8 +29,8 @@ VERSION = b"WARC/1."
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# Pages in one archive file. The reader holds a file in memory.
-PAGES_PER_FILE = 5_000
+# Compressed bytes of one archive file, which may exceed this by one record. The reader holds a file in memory.
+FILE_BYTES = 16_000_000
 # Compressed bytes taken at a time: what lies behind a member is copied, so it must stay short.
 READ_BYTES = 16_384
 
@@ -70,7 +70,7 @@ def gzip_member(record: bytes) -> bytes:
     return out if out.endswith(b"\0") else out + member(b"")
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, file_bytes: int = FILE_BYTES) -> None:
     """Writes `pages` (page_id, url, html) as WARC files below `path`, which must be new.
 
     Among equal payloads of at least `min_bytes` bytes the smallest page_id is
@@ -78,9 +78,9 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     responses too. A null html is an empty payload. Pages without an id are
     stored in full.
 
-    Spark's text writer puts a separator after each row. Every gzip member
-    ends in a 0 byte, so that byte serves as the separator and the files are
-    plain concatenated members.
+    Each row given to Spark's text writer is a whole file: members one after
+    another. The writer puts a separator after a row. Every gzip member ends in
+    a 0 byte, so that byte serves as the separator.
     """
     date = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit("")).cast("binary")
@@ -92,17 +92,28 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         "page_id", "url", "payload", F.when(F.col("page_id") != F.col("original"), F.col("original")).alias("refers_to"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
+        file = lambda: pa.RecordBatch.from_arrays([pa.array([b"".join(members)[:-1]], pa.binary())], ["members"])
         for batch in batches:
-            records = [gzip_member(page_record(*(c.as_py() for c in row), date))[:-1]
-                       for row in zip(*batch.columns, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
+            for row in zip(*batch.columns, strict=True):
+                members.append(gzip_member(page_record(*(c.as_py() for c in row), date)))
+                size += len(members[-1])
+                if size >= file_bytes:
+                    yield file()
+                    members, size = [], 0
+        if members:
+            yield file()
 
-    (marked.mapInArrow(encode, "record binary").select(F.col("record").cast("string").alias("value"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", PAGES_PER_FILE).text(path))
+    (marked.mapInArrow(encode, "members binary").select(F.col("members").cast("string").alias("value"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 
 class Damaged(Exception):
-    """A record that fails a check."""
+    """A record that fails a check, or a gzip member that breaks off after the `saved` bytes."""
+
+    def __init__(self, reason: str, saved: bytes = b""):
+        super().__init__(reason)
+        self.saved = saved
 
 
 def parse_record(raw: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
@@ -129,40 +140,33 @@ def parse_record(raw: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return fields, raw[begin:end], end + 4
 
 
-def record_at(data: bytes, at: int) -> tuple[dict | None, int]:
-    """The record (None for an empty member) that begins at `at`, and where it ends; raises Damaged."""
-    if data.startswith(GZIP, at):
-        unpacker, parts, end = zlib.decompressobj(31), [], at
-        try:
-            while not unpacker.eof and end < len(data):
-                piece = data[end:end + READ_BYTES]
-                parts.append(unpacker.decompress(piece))
-                end += len(piece)
-        except zlib.error as e:
-            raise Damaged("broken compression") from e
-        if not unpacker.eof:
-            raise Damaged("truncated member")
-        end -= len(unpacker.unused_data)
-        raw = b"".join(parts)
-        if not raw:
-            return None, end
-        fields, block, used = parse_record(raw, 0)
-        if used != len(raw):
-            raise Damaged("more than one record in a member")
-    else:
-        fields, block, end = parse_record(data, at)
-    http, blank, payload = block.partition(b"\r\n\r\n")
-    if not blank:
-        http, payload = b"", block
-    claimed = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+def digest_fits(claimed: str, payload: bytes) -> bool:
+    """Whether a digest field, in base32 or hex, fits the payload; those of unknown algorithms can't be checked."""
+    algorithm, _, value = claimed.rpartition(":")
+    name = algorithm.lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    digest = hashlib.new(name, payload).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
+def described(fields: dict[str, str], block: bytes) -> dict:
+    """What is reported of a record; raises Damaged if its payload doesn't fit its digest."""
+    http, payload = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, blank, body = block.partition(b"\r\n\r\n")
+        if blank:
+            http, payload = head, body
+    claimed = fields.get("warc-payload-digest", "")
     size = len(payload)
     if fields.get("warc-type") == "revisit":
-        found, length = claimed, re.search(rb"(?i)\r\ncontent-length: *([0-9]+)", http)
+        found, length = claimed.removeprefix("sha1:"), re.search(rb"(?i)\r\ncontent-length: *([0-9]+)", http)
         size = int(length[1]) if length else None
     else:
         found = payload_digest(payload)
-        if claimed and claimed != found:
+        if claimed and not digest_fits(claimed, payload):
             raise Damaged("wrong payload digest")
+
     def page(name: str) -> int | None:
         found = re.fullmatch("<urn:page:(-?[0-9]+)>", fields.get(name, ""))
         return int(found[1]) if found else None
@@ -171,16 +175,52 @@ def record_at(data: bytes, at: int) -> tuple[dict | None, int]:
         "record_type": fields.get("warc-type"), "page_id": page("warc-record-id"),
         "refers_to": page("warc-refers-to"), "target_uri": fields.get("warc-target-uri"),
         "payload_bytes": size, "payload_digest": found, "payload": payload,
-    }, end
+    }
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive in order, and the gaps between them (with a `reason`)."""
+def unpacked_member(data: bytes, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member at `at`, and where the member ends; raises Damaged."""
+    unpacker, parts, end = zlib.decompressobj(31), [], at
+    try:
+        while not unpacker.eof and end < len(data):
+            piece = data[end:end + READ_BYTES]
+            parts.append(unpacker.decompress(piece))
+            end += len(piece)
+    except zlib.error as e:
+        raise Damaged("broken compression", b"".join(parts)) from e
+    if not unpacker.eof:
+        raise Damaged("truncated member", b"".join(parts))
+    return b"".join(parts), end - len(unpacker.unused_data)
+
+
+def rows_at(data: bytes, at: int, packed: bool) -> tuple[list[dict], int]:
+    """The records that begin at `at` (a gzip member holds any number), and where they end; raises Damaged."""
+    if not (packed and data.startswith(GZIP, at)):
+        fields, block, end = parse_record(data, at)
+        return [{"offset": at, "length": end - at, **described(fields, block)}], end
+    raw, end = unpacked_member(data, at)
+    rows = list(salvage(raw, packed=False))
+    if rows and all("reason" in r for r in rows):
+        raise Damaged(rows[0]["reason"])
+    return [{**r, "offset": at, "length": end - at} for r in rows], end
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[dict]:
+    """All valid records of an archive in order, and the gaps between them (with a `reason`).
+
+    Records and gaps inside a gzip member carry the place of the member. If a
+    member breaks off, the records before the break are given without a length,
+    and the member is reported as a gap. Without `packed`, gzip isn't unpacked.
+    """
     at, gap, reason = 0, None, None
     while at < len(data):
         try:
-            record, end = record_at(data, at)
+            rows, end = rows_at(data, at, packed)
         except Damaged as e:
+            # Without its last byte, the record at the break doesn't count as whole.
+            for row in salvage(e.saved[:-1], packed=False):
+                if "reason" not in row:
+                    yield {**row, "offset": at, "length": None}
             if gap is None:
                 gap, reason = at, str(e)
             found = START.search(data, at + 1)
@@ -189,8 +229,7 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "reason": reason}
             gap = None
-        if record is not None:
-            yield {"offset": at, "length": end - at, **record}
+        yield from rows
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "reason": reason}

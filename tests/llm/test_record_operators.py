@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -165,3 +166,42 @@ def test_secrets_are_added_and_plain_texts_left_alone(spark):
     assert personal_data.redact("a b@c.de f", [("email", 2, 8)]) == "a <email> f"
     assert personal_data.train_spans(docs.limit(0)) is None
     assert personal_data.find_personal_data(docs.limit(0), None).count() == 0
+
+
+def other_record(kind, content_type, block, digest=""):
+    """A record as another program might write it; its content is made up."""
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content_type}\r\n{digest}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_records_of_other_writers_are_read():
+    text = b"first\r\n\r\nsecond"
+    sha256 = "WARC-Payload-Digest: sha-256:" + hashlib.sha256(text).hexdigest() + "\r\n"
+    unknown = "WARC-Payload-Digest: blake3:abc\r\n"
+    wrong = sha256.replace("sha-256:", "sha-256:0")
+    records = [other_record("resource", "text/plain", text, d) for d in (sha256, unknown, "")]
+    http = other_record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + text)
+    whole = warc.gzip_member(b"".join([*records, http]))
+    rows = list(warc.salvage(whole + records[0]))
+    assert [r.get("payload") for r in rows] == [text] * 5
+    assert {(r["offset"], r["length"]) for r in rows[:4]} == {(0, len(whole))} and rows[4]["offset"] == len(whole)
+    damaged = list(warc.salvage(warc.gzip_member(records[0] + other_record("resource", "text/plain", text, wrong) + http)))
+    assert [r.get("reason") for r in damaged] == [None, "wrong payload digest", None]
+
+
+def test_records_before_a_break_in_a_member_are_saved():
+    noise = random.Random(4).randbytes(60_000)
+    member = warc.gzip_member(b"".join(other_record("resource", "image/png", noise[i:] + noise[:i]) for i in range(3)))
+    rows = list(warc.salvage(member[:len(member) // 2]))
+    assert [r.get("payload") for r in rows] == [noise, None]
+    assert rows[1]["offset"] == 0 and rows[1]["length"] == len(member) // 2 and rows[1]["reason"] == "truncated member"
+
+
+def test_archive_files_are_bounded_by_bytes(spark, tmp_path):
+    pages = [(i, "u", random.Random(i).randbytes(3000).hex()) for i in range(40)]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    warc.write_archives(table, str(tmp_path / "w"), file_bytes=20_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "w").glob("part-*")]
+    assert len(sizes) > 5 and max(sizes) < 25_000
+    got = warc.read_archives(spark, str(tmp_path / "w"), with_payload=True).collect()
+    assert {(r["page_id"], bytes(r["payload"]).decode()) for r in got} == {(i, html) for i, _, html in pages}

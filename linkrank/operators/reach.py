@@ -20,7 +20,9 @@ from linkrank.operators.rank import checkpoint
 def in_place(links: DataFrame) -> DataFrame:
     """`links` partitioned by src and cached, so that joins on src don't move them; unpersist it after use."""
     parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    placed = links.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()  # only a filled cache tells the planner how it is partitioned
+    return placed
 
 
 def arrivals(state: DataFrame, links: DataFrame, passed: Callable[[Column], Column]) -> DataFrame:

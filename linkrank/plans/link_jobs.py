@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.centrality import page_centrality
+from linkrank.operators.communities import page_communities
 from linkrank.operators.corpus import document_count
 from linkrank.operators.graph import profile_edges, profile_titles, target_table
 from linkrank.operators.neighbours import link_triangles, page_cores
@@ -76,3 +77,9 @@ def page_centrality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many pages lead to each page, and in how few clicks."""
     profile, _ = counted_profile(load_corpus(spark, tables_dir))
     return page_centrality(profile_titles(profile), profile_edges(profile))
+
+
+def page_communities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of pages that belong together by their links, and how firmly each page belongs to its group."""
+    profile, _ = counted_profile(load_corpus(spark, tables_dir))
+    return page_communities(profile_edges(profile))

@@ -7,6 +7,7 @@ from conftest import corpus
 from linkrank.operators.corpus import page_lines
 from linkrank.operators.pagerank import initial_rank
 from linkrank.operators.rank import checkpoint, initial_ranks, link_edges, prepare_graph, update
+from linkrank.operators.reach import arrivals, in_place
 from linkrank.plans.common import load_corpus
 
 
@@ -65,3 +66,13 @@ def test_top_pages_take_the_first_k_without_a_full_sort(spark):
     plan = plan_text(top_pages(ranks, 10))
     # Each task keeps its own first k; only those k rows per task are merged.
     assert "TakeOrderedAndProject" in plan
+
+
+def test_links_stay_in_place_while_values_spread(spark):
+    links = in_place(spark.createDataFrame([("A", "B"), ("B", "C")], "src string, dst string"))
+    state = spark.createDataFrame([("A", 1, True)], "title string, value int, changed boolean")
+    plan = plan_text(arrivals(state, links, lambda value: value))
+    links.unpersist()
+    # Only the sent values are partitioned by src, and the arrived ones by dst.
+    own = plan[:plan.index("InMemoryRelation")]
+    assert "Exchange hashpartitioning(dst" in own and "Exchange hashpartitioning(src" not in own

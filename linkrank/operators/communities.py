@@ -6,10 +6,10 @@ levels. On a level, every node looks at the groups of its neighbours and moves
 to the one that gains most. When moves gain no more, each group becomes a node
 of the next level and its links are summed.
 
-All nodes move at once, so moves that are good one by one can be bad together.
-Nodes therefore only move to groups with a smaller name in one round and to a
-larger one in the next, which rules out swaps, and a round that doesn't raise
-modularity is undone and tried again with fewer of the nodes.
+All nodes look at once, so moves that are good one by one can be bad together.
+In each round therefore only half of the nodes, drawn anew, may move. A level
+ends when few nodes still want to. At the end, a community whose pages are not
+all connected inside it is divided into its connected parts.
 """
 
 from __future__ import annotations
@@ -17,17 +17,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.neighbours import neighbour_pairs
+from linkrank.operators.neighbours import both_ways, numbered_pairs
 from linkrank.operators.rank import checkpoint
-from linkrank.operators.reach import in_place
+from linkrank.operators.reach import in_place, spread
 from linkrank.operators.small import broadcast_if_small
+from linkrank.sources.storage import written
 
-# A round must raise modularity by this much, or the level tries fewer nodes and then ends.
-MIN_GAIN = 2e-3
-# Nodes that may move in a round: all, then one in 4.
-SHARES = (1, 4)
+# A level must raise modularity by this much, or it is the last one.
+MIN_GAIN = 1e-3
+# A level ends when at most one node in this many wants to move, or after so many rounds.
+SETTLED = 32
+ROUNDS = 40
 # Nodes up to which their groups are broadcast to the links.
-BROADCAST_NODES = 100_000
+BROADCAST_NODES = 1_000_000
 
 
 def modularity(links: DataFrame, groups: DataFrame) -> float:
@@ -41,45 +43,49 @@ def modularity(links: DataFrame, groups: DataFrame) -> float:
     return (row[1] or 0) / row[0] - row[2] / row[0] ** 2 if row[0] else 0.0
 
 
-def moved(links: DataFrame, groups: DataFrame, total: int, upwards: bool, share: int, turn: int) -> DataFrame:
-    """`groups` (node, strength, community) after one round of moves to better neighbouring groups."""
+def moved(links: DataFrame, groups: DataFrame, total: int, turn: int, small: bool) -> DataFrame:
+    """`groups` (node, strength, community) after one round of moves to better neighbouring groups.
+
+    `restless` marks nodes that gain by moving, whether or not it was their turn.
+    """
+    sent = F.broadcast if small else lambda df: df
     sizes = groups.groupBy("community").agg(F.sum("strength").alias("size"))
     # Links are stored in both directions, so each node's group travels over the links that leave it.
-    senders = broadcast_if_small(groups, BROADCAST_NODES).select(F.col("node").alias("src"), "community")
-    near = (links.where("src != dst").join(senders, "src")
-            .groupBy(F.col("dst").alias("node"), "community").agg(F.sum("weight").alias("shared")))
+    senders = sent(groups.select(F.col("node").alias("src"), "community"))
+    arriving = links.where("src != dst").join(senders, "src").select(F.col("dst").alias("node"), "community", "weight")
+    # A node without a neighbour in its own group still compares with staying there.
+    near = arriving.unionByName(groups.select("node", "community", F.lit(0).cast("bigint").alias("weight"))).groupBy(
+        "node", "community").agg(F.sum("weight").alias("shared"))
     own = groups.select("node", "strength", F.col("community").alias("now"))
-    options = near.join(sizes, "community").join(own, "node")
-    others = F.col("size") - F.when(F.col("community") == F.col("now"), F.col("strength")).otherwise(0)
+    options = near.join(sent(sizes), "community").join(sent(own), "node")
+    stays = F.col("community") == F.col("now")
+    others = F.col("size") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("shared") - F.col("strength") * others / F.lit(float(total))
-    allowed = F.col("community") > F.col("now") if upwards else F.col("community") < F.col("now")
-    if share > 1:
-        allowed &= F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(share)) == 0
-    stay = F.max(F.when(F.col("community") == F.col("now"), gain))
     best = options.groupBy("node").agg(
-        stay.alias("stay"), F.max(F.when(allowed, F.struct(gain.alias("gain"), "community"))).alias("best"))
-    # A node without a neighbour in its own group loses only what chance expects there.
-    alone = groups.join(sizes, "community").select(
-        "node", "strength", "community", (-F.col("strength") * (F.col("size") - F.col("strength")) / F.lit(float(total))).alias("alone"))
-    better = F.col("best.gain") > F.coalesce("stay", "alone") + 1e-9
-    return alone.join(best, "node", "left").select(
-        "node", "strength", F.when(better, F.col("best.community")).otherwise(F.col("community")).alias("community"))
-
-
-def _settle(links: DataFrame, score: float, total: int) -> tuple[DataFrame, float]:
-    """The groups of one level, which begins with every node on its own, and their modularity."""
-    groups = checkpoint(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-                        .withColumn("community", F.col("node")))
-    turn, failed = 0, 0
-    while failed < 2 * len(SHARES):  # each share gets a round in both directions
-        tried = checkpoint(moved(links, groups, total, turn % 2 == 1, SHARES[failed // 2], turn))
-        found = modularity(links, tried)
-        if found > score + MIN_GAIN:
-            groups, score, failed = tried, found, 0
-        else:
-            failed += 1
-        turn += 1
-    return groups, score
+        F.first("strength").alias("strength"), F.first("now").alias("now"), F.max(F.when(stays, gain)).alias("stay"),
+        F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
+    better = F.col("best.gain") > F.col("stay") + 1e-9
+    drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+    return best.select("node", "strength", F.when(better & drawn, F.col("best.community")).otherwise(F.col("now")).alias("community"),
+                       better.alias("restless"))
+
+
+def _settle(links: DataFrame, total: int) -> DataFrame:
+    """The groups of one level, which begins with every node on its own."""
+    groups = written(links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+                     .withColumn("community", F.col("node")), "communities")
+    nodes = groups.count()
+    for turn in range(ROUNDS):
+        groups = written(moved(links, groups, total, turn, nodes <= BROADCAST_NODES), "communities")
+        if groups.where("restless").count() * SETTLED <= nodes:
+            break
+    return groups
+
+
+def _named(groups: DataFrame, node: str, community: str) -> list[DataFrame]:
+    """The groups of both ends of a link, to be joined by src and by dst."""
+    groups = broadcast_if_small(groups, BROADCAST_NODES)
+    return [groups.select(F.col(node).alias(end), F.col(community).alias(f"{end}_in")) for end in ("src", "dst")]
 
 
 def page_communities(edges: DataFrame) -> DataFrame:
@@ -90,32 +96,33 @@ def page_communities(edges: DataFrame) -> DataFrame:
     `inside` those in its own community. A page without neighbours is a
     community of its own.
     """
-    pairs = checkpoint(neighbour_pairs(edges))
-    both = F.inline(F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
-                            F.struct(F.col("b").alias("src"), F.col("a").alias("dst"))))
-    first = pairs.select(both).withColumn("weight", F.lit(1).cast("bigint"))
-    pages = edges.select(F.col("src").alias("title")).distinct()
-    placed = checkpoint(pages.withColumn("community", F.col("title")))
+    pages, pairs = numbered_pairs(edges)
+    first = both_ways(pairs).withColumn("weight", F.lit(1).cast("bigint"))
+    placed = checkpoint(pages.select("node", F.col("node").alias("community")))
     links, total = in_place(first), 2 * pairs.count()
-    score = modularity(links, placed.withColumnRenamed("title", "node"))
-    while total:
-        groups, found = _settle(links, score, total)
-        if found <= score:
+    score, gain = modularity(links, placed), 1.0
+    while total and gain >= MIN_GAIN:
+        groups = _settle(links, total)
+        found = modularity(links, groups)
+        score, gain = max(score, found), found - score
+        if gain <= 0:
             break
-        score = found
-        names = groups.select("node", F.col("community").alias("next"))
-        placed = checkpoint(placed.join(names, placed["community"] == names["node"], "left").select(
-            "title", F.coalesce("next", "community").alias("community")))
-        ends = [names.select(F.col("node").alias(end), F.col("next").alias(f"{end}_in")) for end in ("src", "dst")]
-        merged = checkpoint(links.join(ends[0], "src").join(ends[1], "dst").groupBy(
-            F.col("src_in").alias("src"), F.col("dst_in").alias("dst")).agg(F.sum("weight").alias("weight")))
+        names = groups.select(F.col("node").alias("community"), F.col("community").alias("next"))
+        placed = checkpoint(placed.join(names, "community", "left").select("node", F.coalesce("next", "community").alias("community")))
+        ends = _named(groups, "node", "community")
+        merged = written(links.join(ends[0], "src").join(ends[1], "dst").groupBy(
+            F.col("src_in").alias("src"), F.col("dst_in").alias("dst")).agg(F.sum("weight").alias("weight")), "communities")
         links.unpersist()
         links = in_place(merged)
     links.unpersist()
-    ends = [placed.select(F.col("title").alias(end), F.col("community").alias(f"{end}_in")) for end in ("src", "dst")]
-    near = first.join(ends[0], "src").join(ends[1], "dst").groupBy(F.col("src").alias("title")).agg(
+    ends = _named(placed, "node", "community")
+    within = checkpoint(first.join(ends[0], "src").join(ends[1], "dst").where("src_in = dst_in").select("src", "dst"))
+    parts = spread(placed.select(F.col("node").alias("title"), F.col("node").alias("value")), within)
+    placed = checkpoint(pages.join(parts.select(F.col("title").alias("node"), F.col("value").alias("part")), "node"))
+    ends = _named(placed, "node", "part")
+    near = first.join(ends[0], "src").join(ends[1], "dst").groupBy(F.col("src").alias("node")).agg(
         F.count("*").alias("neighbours"), F.count_if(F.col("src_in") == F.col("dst_in")).alias("inside"))
-    sizes = placed.groupBy("community").agg(F.min("title").alias("name"), F.count("*").alias("pages"))
-    return placed.join(sizes, "community").join(near, "title", "left").select(
-        "title", F.col("name").alias("community"), "pages",
+    sizes = placed.groupBy("part").agg(F.min("title").alias("community"), F.count("*").alias("pages"))
+    return placed.join(sizes, "part").join(near, "node", "left").select(
+        "title", "community", "pages",
         F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("inside", F.lit(0)).alias("inside"))

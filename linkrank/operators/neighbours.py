@@ -23,14 +23,26 @@ def neighbour_pairs(edges: DataFrame) -> DataFrame:
     return linked.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
+def numbered_pairs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(title, node) of every page with links, and the stored pairs of neighbours (a, b), a < b, by these numbers.
+
+    Searches that pass over the pairs many times move numbers instead of titles.
+    """
+    pages = checkpoint(edges.select(F.col("src").alias("title")).distinct().withColumn("node", F.monotonically_increasing_id()))
+    ends = [pages.select(F.col("title").alias(end), F.col("node").alias(f"{end}_node")) for end in ("src", "dst")]
+    linked = edges.where("src != dst").join(ends[1], "dst").join(ends[0], "src")
+    return pages, checkpoint(linked.select(
+        F.least("src_node", "dst_node").alias("a"), F.greatest("src_node", "dst_node").alias("b")).distinct())
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(
         F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))))
 
 
 def _with_degrees(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """(title, neighbours) of every page with links."""
-    counts = _both_ways(pairs).groupBy(F.col("src").alias("title")).agg(F.count("*").alias("neighbours"))
+    counts = both_ways(pairs).groupBy(F.col("src").alias("title")).agg(F.count("*").alias("neighbours"))
     pages = edges.select(F.col("src").alias("title")).distinct()
     return pages.join(counts, "title", "left").fillna(0, "neighbours")
 
@@ -69,7 +81,7 @@ def page_cores(edges: DataFrame) -> DataFrame:
     pairs = checkpoint(neighbour_pairs(edges))
     pages = checkpoint(_with_degrees(edges, pairs))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = _both_ways(pairs).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = both_ways(pairs).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     cores = pages.where("neighbours > 0").select("title", F.col("neighbours").alias("core"))
     from_above = Window.partitionBy("title").orderBy(F.desc("value"))
     total, before = cores.agg(F.sum("core")).first()[0], None

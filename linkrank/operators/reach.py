@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.rank import checkpoint
+from linkrank.sources.storage import written
+
+# Rounds after which values are written as a table, see `written`.
+ROUNDS = 6
 
 
 def in_place(links: DataFrame) -> DataFrame:
@@ -41,9 +45,12 @@ def spread(values: DataFrame, links: DataFrame, passed: Callable[[Column], Colum
     """
     links = in_place(links.select("src", "dst"))
     state = checkpoint(values.select("title", "value", F.col("value").isNotNull().alias("changed")))
+    turn = 0
     while not state.where("changed").isEmpty():
+        turn += 1
+        keep = checkpoint if turn % ROUNDS else lambda df: written(df, "reach")
         lower = F.col("arrived").isNotNull() & (F.col("value").isNull() | (F.col("arrived") < F.col("value")))
-        state = checkpoint(state.join(arrivals(state, links, passed), "title", "left").select(
+        state = keep(state.join(arrivals(state, links, passed), "title", "left").select(
             "title", F.when(lower, F.col("arrived")).otherwise(F.col("value")).alias("value"), lower.alias("changed")))
     links.unpersist()
     return state.select("title", "value")

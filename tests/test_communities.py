@@ -8,8 +8,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import corpus
 from linkrank.operators import communities
 from linkrank.operators.neighbours import neighbour_pairs
+from linkrank.plans.link_jobs import page_communities_job
+from linkrank.sources.storage import written
 
 EDGES = "src string, dst string, multiplicity bigint"
 
@@ -57,3 +60,37 @@ def test_rounds_never_lower_modularity(spark, planted, monkeypatch):
 
 def test_a_wiki_without_links_has_no_communities(planted):
     assert communities.page_communities(planted[1].limit(0)).count() == 0
+
+
+def test_the_division_comes_with_its_modularity(spark, planted, tmp_path):
+    pairs, _ = planted
+    lines = [f"<title>{a}</title><text>[[{b}]] [[Nowhere]] x</text>" for a, b in [*pairs, *((b, a) for a, b in pairs)]]
+    corpus(spark, [*lines, "<title>Alone</title><text>[[Alone]] x</text>"]).write.parquet(str(tmp_path / "wiki_lines.parquet"))
+    found = page_communities_job(spark, str(tmp_path))
+    assert found.columns == ["title", "community", "pages", "modularity"]
+    rows = found.collect()
+    want = plain_modularity(pairs, {r["title"]: r["community"] for r in rows})
+    assert {round(r["modularity"], 9) for r in rows} == {round(want, 9)} and want > 0.5
+
+
+def test_a_community_is_connected(spark, planted, monkeypatch):
+    # A search that puts all nodes into one group, though the two halves don't touch.
+    monkeypatch.setattr(communities, "_settle", lambda links, total: links.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("strength")).withColumn("community", F.lit(0).cast("bigint")))
+    monkeypatch.setattr(communities, "modularity", lambda links, groups, seen=[0.0, 0.5, 0.5]: seen.pop(0))
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1), ("c", "d", 1), ("d", "c", 1)], EDGES)
+    got = {r["title"]: (r["community"], r["pages"]) for r in communities.page_communities(edges).collect()}
+    assert got == {"a": ("a", 2), "b": ("a", 2), "c": ("c", 2), "d": ("c", 2)}
+
+
+def test_planning_does_not_slow_down_with_the_rounds(spark, planted):
+    def guess(df):
+        return len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    links = spark.createDataFrame([(a, a ^ b, 1) for a in range(8) for b in (1, 2, 4)], "src long, dst long, weight long")
+    groups = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node"))
+    digits = []
+    for turn in range(4):
+        groups = written(communities.moved(links, groups, 24, turn, True), "test")
+        digits.append(guess(groups))
+    assert max(digits) < 6

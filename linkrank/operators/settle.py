@@ -9,7 +9,8 @@ residual of a page is by how much one more update would change it. Adding a
 page's residual to its rank and passing d times its shares on to the pages it
 links to keeps the sum of both right, so ranks may start anywhere: at nothing,
 or at the stored ranks of an earlier graph, whose residuals are zero except
-around the edited pages.
+around the edited pages. What a page would send to itself is added up at once,
+so pages that mostly link to themselves don't hold up the rest.
 
 A page passes its residual on only while it exceeds `tolerance * (1 - d)`.
 Every rank is the sum, over all pages, of (1 - d) times what one unit there
@@ -52,12 +53,20 @@ def settle(shares: DataFrame, residuals: DataFrame, tolerance: float = TOLERANCE
     spark = shares.sparkSession
     widest = shares.groupBy("src").count().agg(F.max("count")).first()[0] or 0
     buckets = max(1, -(-widest // edges_per_bucket))
-    edges = shares.select("src", F.pmod(F.xxhash64("dst"), F.lit(buckets)).cast("int").alias("bucket"), "dst", "share",
-                          F.lit(False).alias("own"))
+    # What a page sends to itself comes back in ever smaller parts, whose sum is known: `gain` times what it had.
+    own_share = F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("share"))), F.lit(0.0))
+    pages = checkpoint(shares.groupBy("src").agg((1 / (1 - damping * own_share)).alias("gain"))
+                       .select(F.col("src").alias("title"), F.monotonically_increasing_id().alias("node"), "gain"))
+    senders = pages.select(F.col("title").alias("src"), F.col("node").alias("from"), "gain")
+    # Links to titles without links of their own lead nowhere.
+    receivers = pages.select(F.col("title").alias("dst"), F.col("node").alias("to"))
+    edges = shares.where("src != dst").join(receivers, "dst").join(senders, "src").select(
+        "from", F.pmod(F.xxhash64("to"), F.lit(buckets)).cast("int").alias("bucket"), "to",
+        (damping * F.col("share") * F.col("gain")).alias("share"), F.lit(False).alias("own"))
     # One more row a page carries its state through the sum.
-    own = shares.select("src").distinct().select("src", F.lit(0).alias("bucket"), F.col("src").alias("dst"),
-                                                 F.lit(0.0).alias("share"), F.lit(True).alias("own"))
-    layout = ["src", "bucket"] if buckets > 1 else ["src"]
+    own = pages.select(F.col("node").alias("from"), F.lit(0).alias("bucket"), F.col("node").alias("to"),
+                       F.col("gain").alias("share"), F.lit(True).alias("own"))
+    layout = ["from", "bucket"] if buckets > 1 else ["from"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = edges.unionByName(own).repartition(parts, *layout).persist(StorageLevel.MEMORY_AND_DISK)
     view = f"shares_{uuid.uuid4().hex}"
@@ -66,22 +75,22 @@ def settle(shares: DataFrame, residuals: DataFrame, tolerance: float = TOLERANCE
     moves = f"abs(s.residual) > {least!r}D"
     in_bucket = " AND e.bucket = s.bucket" if buckets > 1 else ""
     push = f"""
-        SELECT title, sum(change) AS change, sum(residual) AS residual, max(own) AS active FROM (
-          SELECT /*+ SHUFFLE_HASH(s) */ e.dst AS title, e.own,
-                 CASE WHEN NOT e.own THEN 0D WHEN {moves} THEN s.change + s.residual ELSE s.change END AS change,
-                 CASE WHEN NOT e.own THEN {damping!r}D * e.share * s.residual WHEN {moves} THEN 0D ELSE s.residual END AS residual
-          FROM {view} e JOIN {{state}} s ON e.src = s.title{in_bucket} WHERE e.own OR {moves})
-        GROUP BY title"""
+        SELECT node, sum(change) AS change, sum(residual) AS residual, max(own) AS active FROM (
+          SELECT /*+ SHUFFLE_HASH(s) */ e.to AS node, e.own,
+                 CASE WHEN NOT e.own THEN 0D WHEN {moves} THEN s.change + e.share * s.residual ELSE s.change END AS change,
+                 CASE WHEN NOT e.own THEN e.share * s.residual WHEN {moves} THEN 0D ELSE s.residual END AS residual
+          FROM {view} e JOIN {{state}} s ON e.from = s.node{in_bucket} WHERE e.own OR {moves})
+        GROUP BY node"""
     try:
-        state = residuals.select("title", F.lit(0.0).alias("change"), "residual")
+        state = residuals.join(pages, "title").select("node", F.lit(0.0).alias("change"), "residual")
         while True:
             for _ in range(ROUNDS):
                 if buckets > 1:
                     state = state.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
                 state = spark.sql(push, state=state)
-            state = checkpoint(state).where("active").drop("active")
+            state = checkpoint(state)
             if state.where(F.abs("residual") > least).isEmpty():
-                return state.select("title", (F.col("change") + F.col("residual")).alias("change"))
+                return state.join(pages, "node").select("title", (F.col("change") + F.col("residual")).alias("change"))
     finally:
         spark.catalog.dropTempView(view)
         laid_out.unpersist()

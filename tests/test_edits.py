@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from conftest import corpus
+from linkrank.operators import settle
 from linkrank.operators.settle import fixed_point, link_shares
 from linkrank.plans.edit_jobs import SEASON, follow_edits, rerank_after_edits
 from linkrank.sources.tables import REVISION_SCHEMA
@@ -63,6 +64,16 @@ def test_an_edit_moves_only_the_pages_behind_it(spark):
     assert moved == 0 and sorted(same.collect()) == sorted(ranks.collect())
 
 
+def test_links_to_oneself_do_not_hold_up_the_rest(spark, monkeypatch):
+    # A page that only links to itself settles by itself as 0.85 to the power of the rounds.
+    looks, plain = [], settle.checkpoint
+    monkeypatch.setattr(settle, "checkpoint", lambda df: looks.append(df.columns) or plain(df))
+    pages = {"Self": ["Self"], "Half": ["Half", "Self"], "A": ["Self", "Gone"]}
+    shares = link_shares(spark.createDataFrame([*pages.items()], "title string, links array<string>"))
+    assert {r["title"]: r["rank"] for r in fixed_point(shares).collect()} == pytest.approx(exact_ranks(pages), rel=1e-8)
+    assert sum("residual" in columns for columns in looks) == 1
+
+
 def test_no_pages_have_no_ranks(spark, tmp_path):
     revisions = spark.createDataFrame([], REVISION_SCHEMA)
     assert rerank_after_edits(corpus(spark, ["", None, "x"]), revisions, str(tmp_path / "out")).count() == 0

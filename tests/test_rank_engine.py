@@ -217,3 +217,30 @@ def test_fixed_point_stops_at_the_first_settled_update(spark, block, max_updates
     assert set(got) == set(want)
     for t in want:
         assert got[t] == pytest.approx(want[t], rel=1e-12)
+
+
+def test_a_long_run_frees_what_earlier_updates_left_on_disk(spark):
+    from linkrank.operators.rank import initial_ranks, prepare_graph, run_to_fixed_point
+
+    files = lambda: spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().size()
+    graph = prepare_graph(spark.createDataFrame([("a", "a", 1), ("a", "b", 1), ("b", "b", 1)], "src string, dst string, multiplicity long"))
+    left = []
+    try:
+        for updates in (5, 60):
+            before = files()
+            run_to_fixed_point(graph, initial_ranks(graph, F.lit(1.0)), 1e-10, updates)
+            left.append(files() - before)
+    finally:
+        graph.release()
+    assert left[1] < 6 * max(left[0], 1)
+
+
+def test_links_to_pages_without_links_are_not_sent_with_every_update(spark):
+    from linkrank.operators.rank import initial_ranks, prepare_graph, update
+
+    graph = prepare_graph(spark.createDataFrame([("a", "b", 1), ("b", "Gone", 3), ("b", "a", 1)], "src string, dst string, multiplicity long"))
+    try:
+        rows = {r["title"]: r["rank"] for r in update(graph, initial_ranks(graph, F.lit(1.0))).collect()}
+    finally:
+        graph.release()
+    assert rows == pytest.approx({"a": 0.15 + 0.85 / 4, "b": 1.0})

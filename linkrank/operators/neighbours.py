@@ -78,20 +78,21 @@ def page_cores(edges: DataFrame) -> DataFrame:
     Neighbours are counted by value before they travel, so a hub is no large
     row; the pairs are cached by the page that sends and stay in place.
     """
-    pairs = checkpoint(neighbour_pairs(edges))
-    pages = checkpoint(_with_degrees(edges, pairs))
+    titles, pairs = numbered_pairs(edges)
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = both_ways(pairs).repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    cores = pages.where("neighbours > 0").select("title", F.col("neighbours").alias("core"))
-    from_above = Window.partitionBy("title").orderBy(F.desc("value"))
+    degrees = checkpoint(links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("neighbours")))
+    cores = degrees.select("node", F.col("neighbours").alias("core"))
+    from_above = Window.partitionBy("node").orderBy(F.desc("value"))
     total, before = cores.agg(F.sum("core")).first()[0], None
     while total != before:
         for _ in range(ROUNDS):
-            values = links.join(cores.withColumnRenamed("title", "src"), "src").groupBy(
-                F.col("dst").alias("title"), F.col("core").alias("value")).agg(F.count("*").alias("n"))
-            cores = values.withColumn("n", F.sum("n").over(from_above)).groupBy("title").agg(
+            values = links.join(cores.withColumnRenamed("node", "src"), "src").groupBy(
+                F.col("dst").alias("node"), F.col("core").alias("value")).agg(F.count("*").alias("n"))
+            cores = values.withColumn("n", F.sum("n").over(from_above)).groupBy("node").agg(
                 F.max(F.least("value", "n")).alias("core"))
         cores = checkpoint(cores)
         total, before = cores.agg(F.sum("core")).first()[0], total
     links.unpersist()
-    return pages.join(cores, "title", "left").select("title", "neighbours", F.coalesce("core", F.lit(0)).cast("int").alias("core"))
+    return titles.join(degrees, "node", "left").join(cores, "node", "left").select(
+        "title", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), F.coalesce("core", F.lit(0)).cast("int").alias("core"))

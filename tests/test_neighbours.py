@@ -75,3 +75,15 @@ def test_centrality_equals_a_search_from_every_page(spark, wiki):
     for page, near in clicks.items():
         # Sets of this size are exact in a sketch.
         assert got[page] == (len(near), pytest.approx(sum(1 / n for n in near.values()), rel=1e-9))
+
+
+def test_cores_are_found_over_numbers_instead_of_titles(spark, monkeypatch):
+    from linkrank.operators import neighbours
+
+    seen, plain = [], neighbours.both_ways
+    monkeypatch.setattr(neighbours, "both_ways", lambda pairs: seen.append(dict(pairs.dtypes)) or plain(pairs))
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("d", "a", 1), ("e", "e", 1)],
+                                  "src string, dst string, multiplicity bigint")
+    got = {r["title"]: (r["neighbours"], r["core"]) for r in neighbours.page_cores(edges).collect()}
+    assert got == {"a": (3, 2), "b": (2, 2), "c": (2, 2), "d": (1, 1), "e": (0, 0)}
+    assert seen == [{"a": "bigint", "b": "bigint"}]

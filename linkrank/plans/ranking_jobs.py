@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from linkrank.operators.rank import (
     initial_ranks,
     prepare_graph,
     run_to_fixed_point,
+    run_updates,
 )
 from linkrank.plans.common import load_corpus, load_namespaces, output_dir, store
 from linkrank.sources.sinks import ranking_lines, write_ranking_text
@@ -71,17 +73,21 @@ def rank_corpus_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def rank_by_damping(lines: DataFrame, dampings: Sequence[float] = DAMPINGS) -> DataFrame:
-    """damping, title, rank: the dump ranked once under each factor, from one parse.
+    """damping, title, rank: the dump ranked once under each factor, from one parse and one layout of its links.
 
     A factor below 0 or above 1 raises a ValueError.
     """
     if not dampings or any(not 0 <= d <= 1 for d in dampings):
         raise ValueError("damping factors must lie in [0, 1]")
     profile, n_docs = counted_profile(lines)
-    edges = G.profile_edges(profile)
-    ranked = [rank_edges(edges, n_docs, damping=d, edges_stored=True).result()
-              .select(F.lit(float(d)).alias("damping"), "title", "rank") for d in dampings]
-    return reduce(DataFrame.unionByName, ranked)
+    graph = prepare_graph(G.profile_edges(profile), edges_stored=True)
+    try:
+        start = initial_ranks(graph, initial_rank(n_docs))
+        ranked = [run_updates(replace(graph, damping=float(d)), start)
+                  .select(F.lit(float(d)).alias("damping"), "title", "rank") for d in dampings]
+        return reduce(DataFrame.unionByName, ranked)
+    finally:
+        graph.release()
 
 
 def rank_by_damping_job(spark: SparkSession, tables_dir: str) -> DataFrame:

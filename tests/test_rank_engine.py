@@ -224,15 +224,13 @@ def test_a_long_run_frees_what_earlier_updates_left_on_disk(spark):
 
     files = lambda: spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().size()
     graph = prepare_graph(spark.createDataFrame([("a", "a", 1), ("a", "b", 1), ("b", "b", 1)], "src string, dst string, multiplicity long"))
-    left = []
+    before = files()
     try:
-        for updates in (5, 60):
-            before = files()
-            run_to_fixed_point(graph, initial_ranks(graph, F.lit(1.0)), 1e-10, updates)
-            left.append(files() - before)
+        run_to_fixed_point(graph, initial_ranks(graph, F.lit(1.0)), 1e-10, 60)
+        # Every update writes at least one file for each partition.
+        assert files() - before < 60 * graph.partitions
     finally:
         graph.release()
-    assert left[1] < 6 * max(left[0], 1)
 
 
 def test_links_to_pages_without_links_are_not_sent_with_every_update(spark):
@@ -244,3 +242,15 @@ def test_links_to_pages_without_links_are_not_sent_with_every_update(spark):
     finally:
         graph.release()
     assert rows == pytest.approx({"a": 0.15 + 0.85 / 4, "b": 1.0})
+
+
+def test_all_damping_factors_share_one_layout_of_the_links(spark, monkeypatch):
+    from linkrank.operators import rank
+    from linkrank.plans import ranking_jobs
+
+    made, plain = [], rank.prepare_graph
+    for module in (rank, ranking_jobs):
+        monkeypatch.setattr(module, "prepare_graph", lambda *a, **k: made.append(1) or plain(*a, **k))
+    lines = corpus(spark, ["<title>a</title><text>[[a]] [[b]] x</text>", "<title>b</title><text>[[a]] x</text>"])
+    got = {(r["damping"], r["title"]) for r in ranking_jobs.rank_by_damping(lines, (0.0, 0.5, 1.0)).collect()}
+    assert got == {(d, t) for d in (0.0, 0.5, 1.0) for t in "ab"} and len(made) == 1

@@ -7,8 +7,8 @@ digits, and values assigned to names. Boosted trees judge each proposal by
 its format and the text around it. Those that reach a calibrated threshold
 and don't overlap a better span are reported as well.
 
-There are no hand-made labels to learn from. The trees learn from sample
-texts into which generated national phone, identity and account numbers are
+There are no hand-made labels to learn from. The trees learn from all texts,
+into each of which a generated national phone, identity or account number is
 placed. These, the strict patterns and credential assignments mark the positive
 spans, and every other proposal counts as negative.
 """
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.boosting import Trees, fit_trees
+from linkrank.llm.boosting import Trees, binned, feature_cuts, fit_trees, packed, rounded, unpacked, with_cuts
 from linkrank.llm.common import load, small_steps, stored, text_column
 from linkrank.llm.words import raw_bytes
 
@@ -48,7 +48,7 @@ ASSIGNED = re.compile(r"[=:][ \t]{0,2}[\"']?([^\s\"',;]{6,}+)")
 CREDENTIAL = re.compile(r"(?i)(?:token|passw(?:or)?d|pwd|secret|api[_-]?key|credential)[\"']?[ \t]{0,2}[=:][ \t]{0,2}[\"']?$")
 PROPOSED = (("number", NUMBER, 0), ("secret", BLOB, 0), ("secret", ASSIGNED, 1))
 
-# Words that announce a personal number, and the forms of those placed into sample texts
+# Words that announce a personal number, and the forms of those placed into texts
 # (0 is any digit). Bare digits are personal only after such a word.
 CUES = ("phone", "tel.", "call", "fax", "mobile", "Telefon", "Handy", "teléfono", "téléphone", "SSN", "social security",
         "account", "acct", "Konto", "cuenta", "compte")
@@ -57,11 +57,9 @@ FORMATTED = ("(000) 000-0000", "000-000-0000", "000.000.0000", "00 00 00 00 00",
 BARE = ("0000000", "000000000", "0000000000", "000000000000", "0000 0000 00")
 GAP = re.compile(r"(?<=[^\W\d]) (?=[^\W\d])")
 
-# Sample that the trees learn from: texts, bytes of one text, and spans.
-TRAIN_TEXTS = 3000
-TRAIN_BYTES = 50_000
-TRAIN_SPANS = 20_000
 PRECISION = 0.99
+# Thresholds are multiples of one in this many.
+STEPS = 10_000
 CONTEXT = 24
 
 
@@ -158,57 +156,68 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
-def calibrate(probability: np.ndarray, label: np.ndarray, precision: float) -> float:
-    """The lowest threshold at which held-out proposals reach `precision`; above 1 if none does."""
-    order = np.argsort(-probability, kind="stable")
-    right = np.cumsum(label[order]) / np.arange(1, len(order) + 1)
-    last = np.ones(len(order), bool)  # ties share a threshold
-    last[:-1] = probability[order][1:] != probability[order][:-1]
-    good = np.flatnonzero((right >= precision) & last)
-    return max(0.5, float(probability[order][good[-1]])) if len(good) else 2.0
+def calibrate(step: np.ndarray, size: np.ndarray, right: np.ndarray, precision: float) -> float:
+    """The lowest threshold at which held-out proposals reach `precision`; above 1 if none does.
 
+    Of the proposals with a probability of `step` / STEPS, `size` in all, `right` are positive.
+    """
+    order = np.argsort(-step)
+    good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.cumsum(size[order]))
+    return max(0.5, float(step[order][good[-1]]) / STEPS) if len(good) else 2.0
+
+
+def fit_spans(rows: DataFrame, precision: float = PRECISION) -> SpanModel | None:
+    """Trees from the `rows` (x, label, number, held, weight) that are not held out, thresholds from the rest.
 
-def fit_spans(x: np.ndarray, label: np.ndarray, number: np.ndarray, precision: float = PRECISION) -> SpanModel | None:
-    """Trees from two thirds of the proposals, thresholds from the rest; None if there is only one label."""
-    held = np.arange(len(label)) % 3 == 2
-    if len(set(label[~held].tolist())) < 2:
+    None if there is only one label.
+    """
+    cuts = feature_cuts(rows)
+    rows = stored(binned(rows, cuts), "span-bins")
+    trees = fit_trees(rows.where("not held"))
+    if not trees:
         return None
-    trees = fit_trees(x[~held], label[~held].astype(float))
-    found = trees.probability(x[held])
-    return SpanModel(trees, {kind: calibrate(found[own], label[held][own], precision)
-                             for kind, own in (("number", number[held]), ("secret", ~number[held]))})
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = trees.probability(unpacked(batch["x"], np.uint8)) if batch.num_rows else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([pa.array((found * STEPS).astype(np.int32)), *batch.columns[1:]],
+                                             ["step", *batch.schema.names[1:]])
+
+    held = (rows.where("held").select("x", "number", "label", "weight")
+            .mapInArrow(judge, "step int, number boolean, label boolean, weight bigint").groupBy("number", "step")
+            .agg(F.sum("weight").alias("size"), F.sum(F.when(F.col("label"), F.col("weight")).otherwise(0)).alias("right")).toArrow())
+    number, *found = (held[c].to_numpy() for c in ("number", "step", "size", "right"))
+    return SpanModel(with_cuts(trees, cuts), {kind: calibrate(*(c[own] for c in found), precision)
+                                              for kind, own in (("number", number), ("secret", ~number))})
 
 
-def train_spans(docs: DataFrame, train_texts: int = TRAIN_TEXTS, train_bytes: int = TRAIN_BYTES,
-                train_spans: int = TRAIN_SPANS) -> SpanModel | None:
-    """A model from a bounded sample of `docs` (doc_id, text) that hold digits.
+def train_spans(docs: DataFrame) -> SpanModel | None:
+    """A model from all proposals in `docs` (doc_id, text); thresholds come from a third of the texts, the trees from the others.
 
-    The sample are the texts of up to `train_bytes` bytes whose hashed ids come
-    first; at most `train_spans` rows of numbers reach the driver.
+    Texts without a digit or an @ have no personal data, see `find_personal_data`.
     """
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
+        for batch in small_steps(batches, "text"):
+            x, labels, held = [], [], []
             for text in text_column(batch, "text").to_pylist():
+                turn = zlib.crc32(text.encode("utf-8", "replace")) % 3 == 2
                 text, placed = with_numbers(text)
                 known = strict_spans(text) + placed
-                rows += [(features(text, *s), weak_label(text, s, known)) for s in proposals(text)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([[float(v) for v in r[0]] for r in rows]),
-                                                  pa.array([r[1] for r in rows])], ["x", "label"])
-
-    # Texts are chosen by their hashes alone; then only the chosen ones travel, each once.
-    key = ["turn", "tie"]
-    fitting = (docs.where(F.octet_length("text") <= train_bytes).where(F.col("text").rlike("[0-9]{4}"))
-               .select("text", F.xxhash64("doc_id").alias("turn"), F.xxhash64("text").alias("tie")))
-    chosen = stored(fitting.select(*key).distinct().orderBy(*key).limit(train_texts), "training-sample")
-    sample = fitting.join(F.broadcast(chosen), key).groupBy(*key).agg(F.first("text").alias("text")).select("text")
-    rows = (sample.mapInArrow(propose, "x array<double>, label boolean")
-            .orderBy(F.xxhash64("x"), "label").limit(train_spans).toArrow())
-    if not len(rows):
-        return None
-    x = np.array(rows["x"].to_pylist())
-    return fit_spans(x, rows["label"].to_numpy(), x[:, FEATURES.index("number")] > 0)
+                for span in proposals(text):
+                    x.append(features(text, *span))
+                    labels.append(weak_label(text, span, known))
+                    held.append(turn)
+            if x:
+                x = np.array(x, float)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(packed(x), pa.binary()), pa.array(labels), pa.array(x[:, FEATURES.index("number")] > 0),
+                     pa.array(held)], ["x", "label", "number", "held"])
+
+    kinds = ["x", "label", "number", "held"]
+    rows = (docs.where(F.col("text").rlike("[0-9@]")).select("text")
+            .mapInArrow(propose, "x binary, label boolean, number boolean, held boolean")
+            .groupBy(*kinds).agg(F.count("*").alias("weight")))
+    return fit_spans(stored(rows, "span-features"))
 
 
 def added_spans(text: str, strict: list[tuple[str, int, int]], model: SpanModel | None) -> list[tuple[str, int, int]]:
@@ -219,7 +228,7 @@ def added_spans(text: str, strict: list[tuple[str, int, int]], model: SpanModel
     spans = proposals(text) if model else []
     if not spans:
         return []
-    found = model.trees.probability(np.array([features(text, *s) for s in spans], float))
+    found = model.trees.probability(rounded(np.array([features(text, *s) for s in spans], float)))
     # Disjoint ranges in order; strict spans of different kinds may overlap, so they are joined first.
     taken, out = [], []
     for _, a, b in sorted(strict, key=lambda s: s[1]):

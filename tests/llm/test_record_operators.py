@@ -168,6 +168,18 @@ def test_secrets_are_added_and_plain_texts_left_alone(spark):
     assert personal_data.find_personal_data(docs.limit(0), None).count() == 0
 
 
+def test_every_text_teaches_the_trees(spark):
+    # Made-up credentials at the end of long texts, and part numbers.
+    rng = random.Random(7)
+    ends = [f'token = "{rng.getrandbits(160):040x}"' if i % 2 else f"part {rng.randrange(10**7, 10**8)}" for i in range(120)]
+    docs = spark.createDataFrame([(i, "word " * 11_000 + end) for i, end in enumerate(ends)], "doc_id int, text string")
+    model = personal_data.train_spans(docs)
+    texts = [f"some more words {end}" for end in ends]
+    assert [[t[a:b] for _, a, b in personal_data.added_spans(t, [], model)] for t in texts] == [re.findall('"(.*)"', t) for t in texts]
+    again = personal_data.train_spans(docs.repartition(7))
+    assert again.thresholds == model.thresholds and (again.trees.value == model.trees.value).all()
+
+
 def other_record(kind, content_type, block, digest=""):
     """A record as another program might write it; its content is made up."""
     head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content_type}\r\n{digest}Content-Length: {len(block)}\r\n\r\n"

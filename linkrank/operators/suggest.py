@@ -3,9 +3,10 @@
 Two strings within k edits of each other have a string in common that each of
 them becomes when at most k of its characters are deleted. So missing targets
 and titles meet where such shortened forms are equal, and only these pairs are
-compared. The number of forms grows with the square of the length. A longer
-target is cut into three parts instead: two edits leave one of them as it is,
-at most two places off.
+compared. The number of forms grows with the square of the length, so targets
+that can't be near any title are left out before: two edits leave one of a
+target's three parts as it is, at most two places off. Long targets meet titles
+by such parts alone.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ def _shortened(text: Column, twice: Column) -> Column:
     """Hashes of `text` with up to one, or `twice` up to two, characters deleted."""
     places = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(text)))
     once = F.transform(places, lambda i: _without(text, i))
-    pairs = F.flatten(F.transform(places, lambda i: F.transform(
-        F.filter(places, lambda j: j < i), lambda j: _without(_without(text, i), j))))
+    # The second character lies before the first, whose number from 0 is `i`.
+    pairs = F.flatten(F.transform(once, lambda form, i: F.transform(F.slice(places, 1, i), lambda j: _without(form, j))))
     forms = F.concat(F.array(text), once, F.when(twice, pairs).otherwise(F.array().cast("array<string>")))
-    return F.transform(F.array_distinct(forms), lambda form: F.xxhash64(form))
+    return F.array_distinct(F.transform(forms, lambda form: F.xxhash64(form)))
 
 
 def _part(text: Column, length: Column, number: Column, shift: Column) -> Column:
@@ -43,8 +44,18 @@ def _part(text: Column, length: Column, number: Column, shift: Column) -> Column
 
 def _parts(text: Column, lengths: Column, shifts: Column) -> Column:
     numbers = F.array(*map(F.lit, range(3)))
+    # Edits before a part move it, and those after it make up for the rest of the difference in length.
+    within = lambda n: F.filter(shifts, lambda s: F.abs(s) + F.abs(F.length(text) - n - s) <= 2)
     return F.flatten(F.flatten(F.transform(lengths, lambda n: F.transform(numbers, lambda p: F.transform(
-        shifts, lambda s: _part(text, n, p, s))))))
+        within(n), lambda s: _part(text, n, p, s))))))
+
+
+def near_some_title(targets: DataFrame, titles: DataFrame) -> DataFrame:
+    """The targets that share a part with a title of about their length; all within two edits of a title are among them."""
+    lengths = F.transform(F.sequence(F.lit(-2), F.lit(2)), lambda d: F.length("title") + d)
+    offered = titles.select(F.explode(_parts(F.col("title"), lengths, F.sequence(F.lit(-2), F.lit(2)))).alias("part")).distinct()
+    own = _parts(F.col("target"), F.array(F.length("target")), F.array(F.lit(0)))
+    return targets.select("target", F.explode(own).alias("part")).join(offered, "part", "left_semi").select("target").distinct()
 
 
 def suggest_pages(targets: DataFrame, titles: DataFrame) -> DataFrame:
@@ -59,7 +70,7 @@ def suggest_pages(targets: DataFrame, titles: DataFrame) -> DataFrame:
     none = F.array().cast("array<bigint>")
     target, title = F.col("target"), F.col("title")
     size, width = F.length("target"), F.length("title")
-    wanted = targets.select("target", F.explode(
+    wanted = near_some_title(targets, titles).select("target", F.explode(
         F.when(size <= BY_DELETIONS, _shortened(target, size >= TWO_EDITS))
         .otherwise(_parts(target, F.array(size), F.array(F.lit(0))))).alias("form"))
     near = F.filter(F.transform(F.sequence(F.lit(-2), F.lit(2)), lambda d: width + d), lambda n: n > BY_DELETIONS)

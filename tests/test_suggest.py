@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from linkrank.operators.suggest import suggest_pages
+from linkrank.operators.suggest import near_some_title, suggest_pages
 
 
 def edits(a: str, b: str) -> int:
@@ -40,3 +40,11 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
                         spark.createDataFrame([*titles.items()], "title string, occurrences bigint"))
     assert len(want) > 60
     assert sorted(map(tuple, out.collect())) == sorted(want)
+
+
+def test_only_targets_that_share_a_part_with_a_title_are_looked_up(spark):
+    titles = spark.createDataFrame([("Harbor of Tulm",), ("Category:Short entries",)], "title string")
+    near = ["arbor of Tulm", "xyHarbor of Tulm", "Harbor of Tul", "HarXbor of TYulm", "Category:Shirt entry", "Category:other things"]
+    far = ["Lake near Kelmara", "Harbor of Tulm and its long history", "Harbor"]
+    targets = spark.createDataFrame([(t,) for t in near + far], "target string")
+    assert {r["target"] for r in near_some_title(targets, titles).collect()} == set(near)

@@ -10,7 +10,7 @@ import pytest
 from conftest import corpus
 from linkrank.operators.pagerank import rank_lines
 from linkrank.plans.ranking_jobs import rank_clean_corpus_job, rank_corpus_job, top_pages_job
-from linkrank.plans.revision_jobs import rank_latest_revisions, yearly_rankings
+from linkrank.plans.revision_jobs import numbered_links, rank_latest_revisions, yearly_rankings
 from linkrank.plans.stored_jobs import sort_ranking_job
 from linkrank.sources.tables import GRAPH_SCHEMA, REVISION_SCHEMA
 
@@ -60,6 +60,14 @@ def test_each_year_is_ranked_as_it_ended(spark):
         assert ranks == pytest.approx(ranks_of(spark, numbers), rel=1e-12)
 
 
+def test_links_of_a_version_are_counted_once_for_all_its_years(spark):
+    versions = spark.createDataFrame([("A", 2001, 2009, ["B", "B", "A", "x", "y"]), ("A", 2009, None, ["x"]), ("B", 2003, None, ["A"])],
+                                     "title string, since int, until int, links array<string>")
+    pages = spark.createDataFrame([("A", 0), ("B", 1)], "title string, page bigint")
+    assert set(map(tuple, numbered_links(versions, pages).collect())) == {
+        (0, 2001, 2009, 1, 2), (0, 2001, 2009, 0, 1), (0, 2001, 2009, None, 2), (0, 2009, None, None, 1), (1, 2003, None, 0, 1)}
+
+
 def written(path):
     return [line for part in sorted(path.glob("part-*")) for line in part.read_text().splitlines()]
 

@@ -17,11 +17,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import compress, pairwise
 from struct import pack as pack_struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,12 @@ QUERY_TOKENS = 16
 SUBJECT_TOKENS = 3
 # Chunks of text whose ids a worker remembers.
 REMEMBERED = 600_000
-# A full stop or comma between a plain letter and a space is a token of its own.
-CLOSING = re.compile(r"(?<=[a-z])([.,])(?= |$)")
+# A token of letters ends where an ASCII sign follows, so these can be cut apart.
+LETTER_AND_SIGN = r"(\pL)([!-/:-@\[-`{-~])"
+# Words that the tokenizer's own rules neither change nor cut.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+# Words joined to one text for the tokenizer.
+JOINED_WORDS = 1000
 
 K1, B = 1.2, 0.75
 
@@ -56,26 +61,59 @@ class ChunkTokenizer:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content[:2].lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = RecentlyUsed(REMEMBERED)
+        # The same vocabulary and merges without the rules that leave plain words as they are.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, suffix = self.words.get_vocab(), self.words.model.end_of_word_suffix
+        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack_struct(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def plain_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, from joined words cut where a token closes one."""
+        for first in range(0, len(words), JOINED_WORDS):
+            joined = " ".join(words[first:first + JOINED_WORDS])
+            ids = np.array(self.words.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(self.closes_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            yield from (data[a:b] for a, b in pairwise([0, *ends]))
+
+    def new_chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk: plain words together, all others by the tokenizer's full rules."""
+        is_word = [PLAIN_WORD.fullmatch(c) is not None for c in chunks]
+        words = self.plain_words(list(compress(chunks, is_word)))
+        others = iter(self.plain([c for c, w in zip(chunks, is_word, strict=True) if not w]))
+        return [next(words if w else others) for w in is_word]
+
+    def encode(self, texts: list[str]) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         # The tokenizer lower-cases letter by letter: a final capital sigma is no special case.
         lower = [t.replace("Σ", "σ").lower().replace("\n", " ") for t in texts]
         whole = [any(s in t for s in self.special) for t in lower]
-        chunks = [[] if w else CLOSING.sub(r" \1", t).split(" ") for t, w in zip(lower, whole, strict=True)]
-        self.known.prepare(chain.from_iterable(chunks), self.plain)
-        return [self.plain([t])[0] if w else b"".join(map(self.known.__getitem__, c))
-                for t, w, c in zip(texts, whole, chunks, strict=True)]
+        # Only distinct chunks become Python strings; Arrow puts the texts together again.
+        cut = pa.array(["" if w else t for t, w in zip(lower, whole, strict=True)], pa.string())
+        chunks = pc.split_pattern(pc.replace_substring_regex(cut, LETTER_AND_SIGN, r"\1 \2"), " ")
+        named = chunks.values.dictionary_encode()
+        # One long string is read faster than many short ones.
+        distinct = pa.ListArray.from_arrays(pa.array([0, len(named.dictionary)], pa.int32()), named.dictionary)
+        distinct = pc.binary_join(distinct, " ")[0].as_py().split(" ")
+        found = list(map(self.known.get, distinct))
+        self.known.prepare([c for c, f in zip(distinct, found, strict=True) if f is None], self.new_chunks)
+        found = [self.known[c] if f is None else f for c, f in zip(distinct, found, strict=True)]
+        data, offsets = raw_bytes(pa.array(found, pa.binary()).take(named.indices))
+        offsets = offsets[chunks.offsets.to_numpy()].astype(np.int32)
+        ids = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return pc.replace_with_mask(ids, pa.array(whole, pa.bool_()), pa.array(self.plain(list(compress(texts, whole))), pa.binary()))
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
@@ -86,13 +124,24 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Data
         tokenizer = worker_cache("chunk_tokenizer", lambda: ChunkTokenizer(tokenizer_path))
         for batch in small_steps(batches, "text"):
             ids = tokenizer.encode(text_column(batch, "text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([i + end for i in ids], pa.binary())],
-                                             ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pc.binary_join_element_wise(ids, end, b"")], ["doc_id", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, ids binary")
 
 
+def token_counts(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, token, times) for the distinct tokens of texts of these sizes, in order of text and token."""
+    # One sort brings repeats of a token in a text together.
+    pairs = np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(32), size) | tokens
+    pairs.sort()
+    new = np.ones(len(pairs), bool)
+    np.not_equal(pairs[1:], pairs[:-1], out=new[1:])
+    first = np.flatnonzero(new)
+    pairs = pairs[first]
+    return (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32).astype(np.int64), np.diff(first, append=len(new))
+
+
 def document_frequencies(tokens: DataFrame) -> np.ndarray:
     """In how many documents each token id occurs; one number an id of the vocabulary."""
 
@@ -100,10 +149,7 @@ def document_frequencies(tokens: DataFrame) -> np.ndarray:
         total = np.zeros(0, np.int64)
         for step in small_steps(batches, "ids"):
             data, offsets = raw_bytes(step.column(0))
-            owner = np.repeat(np.arange(step.num_rows, dtype=np.uint64), np.diff(offsets) // 4)
-            # One sort brings repeats of a token in a text together.
-            pairs = np.sort(owner << np.uint64(32) | data.view("<u4"))
-            found = np.bincount(pairs[np.diff(pairs, prepend=~pairs[:1]) != 0].astype(np.uint32), minlength=len(total))
+            found = np.bincount(token_counts(data.view("<u4"), np.diff(offsets) // 4)[1], minlength=len(total))
             found[:len(total)] += total
             total = found
         used = np.flatnonzero(total)
@@ -125,13 +171,14 @@ def gather_related(tokens: DataFrame, frequencies: np.ndarray, idf: np.ndarray)
     shared = tokens.sparkSession.sparkContext.broadcast(np.where(frequencies > 1, idf, 0))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            subjects = []
-            for ids in batch.column(1):
-                token, times = np.unique(np.frombuffer(ids.as_py(), "<u4"), return_counts=True)
-                weight = shared.value[token] * times / (times + K1)
-                # Big-endian bytes sort like the numbers.
-                subjects.append(token[np.argsort(-weight, kind="stable")[:SUBJECT_TOKENS]].astype(">u4").tobytes())
+        for batch in small_steps(batches, "ids"):
+            data, offsets = raw_bytes(batch.column(1))
+            text, token, times = token_counts(data.view("<u4"), np.diff(offsets) // 4)
+            weight = -shared.value[token] * times / (times + K1)
+            # Big-endian bytes sort like the numbers.
+            token = token.astype(">u4")
+            subjects = [token[a:b][np.argsort(weight[a:b], kind="stable")[:SUBJECT_TOKENS]].tobytes()
+                        for a, b in pairwise(np.searchsorted(text, np.arange(batch.num_rows + 1)).tolist())]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(subjects, pa.binary())], ["doc_id", "ids", "subject"])
 
     id_type = tokens.schema["doc_id"].dataType.simpleString()
@@ -147,14 +194,13 @@ class Shard:
         self.begin = np.array(begin)
         self.end = np.array([len(t) for t in texts])
         size = self.end - self.begin
-        owner = np.repeat(np.arange(len(texts)), size)
-        token = np.concatenate([t[b:] for t, b in zip(texts, begin, strict=True)]).astype(np.int64)
-        pair, times = np.unique(owner * len(idf) + token, return_counts=True)
-        self.owner, self.token = pair // len(idf), pair % len(idf)
+        left = np.concatenate([t[b:] for t, b in zip(texts, begin, strict=True)])
+        self.owner, self.token, times = token_counts(left, size)
         relative = size[self.owner] / max(1, size.mean())
         self.weight = idf[self.token] * times * (K1 + 1) / (times + K1 * (1 - B + B * relative))
         self.of_text = np.searchsorted(self.owner, np.arange(len(texts) + 1))
-        self.by_token = np.argsort(self.token, kind="stable")
+        # Sorting the places along with their tokens is faster than a stable argsort.
+        self.by_token = np.sort(self.token << 32 | np.arange(len(self.token))) & 0xFFFFFFFF
         self.of_token = np.searchsorted(self.token[self.by_token], np.arange(len(idf) + 1))
         self.next = 0
         self.order = np.argsort(-size, kind="stable")

@@ -109,6 +109,20 @@ def test_packed_pieces_cover_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_words_are_remembered_once_whatever_sign_follows():
+    tokenizer = packing.ChunkTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    # Made-up texts with signs, accents, odd spaces and letters that change when lower-cased or composed.
+    texts = ["Cat, cat! cat&&& (cat) cat's cat", "", " ", "\n\n", "naïve-ß! ÿ\u0301. a=\u0338 b", "e\u0301. 'it''s.' x'lla",
+             "ΑΣ. İ! \u212b, ǅ; 中文。ok 한.", "a\0b a\u00a0b a\tb", "x<|ENDOFTEXT|>y <|endoftext|>", "ªº µ, ﬁ!"]
+    assert tokenizer.encode(texts).to_pylist() == tokenizer.plain(texts)
+    assert [c for c in tokenizer.known if "cat" in c] in (["cat", "(cat"], ["(cat", "cat"])
+    seen = []
+    plain, tokenizer.plain = tokenizer.plain, lambda chunks: seen.extend(chunks) or plain(chunks)
+    new = ["The dog, a größe"]
+    assert tokenizer.encode(new).to_pylist() == plain(new)
+    assert seen == []  # plain words take the short way, and the comma is known
+
+
 def test_neighbours_share_the_seed_s_rare_words():
     texts = [np.array(t, "<u4") for t in ([5, 6, 7, 8, 1, 1], [1, 1, 2, 2], [5, 6, 1], [3, 3, 1])]
     shard = packing.Shard(texts, [0] * 4, np.array([0, 0.01, 1, 1, 1, 2, 2, 2, 2]))
